@@ -32,7 +32,7 @@ _FOLDED_KEY = '"(?=[^"]*[A-Z])(?i:' + _KEY_ALTERNATION + r')"\s*:'
 def _fold_keys(body: Column) -> Column:
     """Rewrite record keys to lower case so that exact-name parsing matches them."""
     folded = reduce(
-        lambda acc, name: F.regexp_replace(acc, '(?i)"' + name + r'"(\s*):', '"' + name + '"$1'),
+        lambda acc, name: F.regexp_replace(acc, '(?i)"' + name + r'"(\s*):', '"' + name + '"$1:'),
         FIELDS,
         body,
     )
