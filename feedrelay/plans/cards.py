@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedrelay.config import DEFAULTS, Settings
 from feedrelay.functions.age import relative_age
-from feedrelay.functions.cards import CARD_COLUMNS, CARD_TIME_TEXT, card, field
+from feedrelay.functions.cards import CARD_COLUMNS, CARD_TIME_TEXT, card, field, no_fields
 from feedrelay.functions.links import item_link, post_link, user_link
 from feedrelay.functions.times import epoch_seconds, utc_format
 from feedrelay.plans.curation import hour_key
@@ -103,8 +103,8 @@ def _error_rows(rows: DataFrame, key, stage, description, settings: Settings) ->
 def error_cards(
     scheduled: DataFrame,
     decided: DataFrame,
-    override_rows: DataFrame,
-    polls: DataFrame,
+    override_rows: DataFrame | None,
+    polls: DataFrame | None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The dead-letter view: one card per failure anywhere in the service.
@@ -128,16 +128,26 @@ def error_cards(
         F.lit("error looking up story (id="), F.col("item_id").cast("string"), F.lit(") for "), F.col("request_id")
     )
     b = _error_rows(req, F.col("request_id"), F.lit("lookup"), req_text, settings)
+    parts = [a, b]
+    if override_rows is not None:
+        parts.append(_message_errors(override_rows, settings))
+    if polls is not None:
+        failed = polls.filter(F.col("error").isNotNull())
+        poll_text = F.concat(F.lit("error checking notifications: "), F.col("error"))
+        parts.append(_error_rows(failed, F.col("poll_id").cast("string"), F.lit("poll"), poll_text, settings))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _message_errors(override_rows: DataFrame, settings: Settings) -> DataFrame:
     msg = override_rows.filter(F.col("stage") == "message")
     msg_text = F.concat(
         F.lit("error fetching message "), F.col("message_id"), F.lit(" in channel "), F.col("channel_id"),
         F.lit(" for reaction "), F.col("reaction_id"),
     )
-    c = _error_rows(msg, F.col("reaction_id"), F.lit("message"), msg_text, settings)
-    failed = polls.filter(F.col("error").isNotNull())
-    poll_text = F.concat(F.lit("error checking notifications: "), F.col("error"))
-    d = _error_rows(failed, F.col("poll_id").cast("string"), F.lit("poll"), poll_text, settings)
-    return a.unionByName(b).unionByName(c).unionByName(d)
+    return _error_rows(msg, F.col("reaction_id"), F.lit("message"), msg_text, settings)
 
 
 def alert_cards(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -167,7 +177,7 @@ def outbox(
     posted: DataFrame,
     duplicates: DataFrame,
     errors: DataFrame,
-    alerts: DataFrame,
+    alerts: DataFrame | None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every card in one table keyed by '<kind>:<source key>'.
@@ -175,8 +185,6 @@ def outbox(
     posted: posted_cards plus ts; duplicates: duplicate_cards plus ts;
     errors: error_cards; alerts: alert_cards (alert rows are taken from it).
     """
-    from feedrelay.functions.cards import no_fields
-
     p = posted.select(F.concat(F.lit("posted:"), F.col("request_id")).alias("event_key"),
                       F.lit("posted").alias("kind"), "ts", *CARD_COLUMNS)
     d = duplicates.select(F.concat(F.lit("duplicate:"), F.col("request_id")).alias("event_key"),
@@ -185,8 +193,11 @@ def outbox(
         "event_key", F.lit("error").alias("kind"), "ts",
         *card(title=F.col("title"), description=F.col("description"), color=F.col("color"), fields=no_fields()),
     )
+    out = p.unionByName(d).unionByName(e)
+    if alerts is None:
+        return out
     a = alerts.filter(F.col("kind") == "alert").select(
         F.concat(F.lit("alert:"), F.col("poll_id").cast("string")).alias("event_key"),
         F.lit("alert").alias("kind"), "ts", *CARD_COLUMNS,
     )
-    return p.unionByName(d).unionByName(e).unionByName(a)
+    return out.unionByName(a)

@@ -304,7 +304,79 @@ cur AS (
 SELECT item_id, url, CASE WHEN url = '' THEN {_ITEM} || item_id ELSE url END AS effective_url, url = '' AS is_permalink
 FROM cur"""
 
+# Requests of all three origins, looked up and decided together.
+REQUESTS_CTE = f"""
+passed_top AS (
+  SELECT l.feed_id, l.snapshot_ts, l.item_id
+  FROM looked l JOIN gate g USING (feed_id, hour_start, snapshot_ts)
+  WHERE l.pos = 1 AND g.n_failed = 0
+),
+manual AS (
+  SELECT 'manual:' || channel_id || ':' || message_id AS request_id, ts,
+         TRY_CAST(nullif(regexp_extract(content, {_PATTERN}, 1), '') AS BIGINT) AS item_id
+  FROM chat_messages WHERE author_id <> {_CURATOR}
+),
+reactions AS (SELECT DISTINCT * FROM chat_reactions),
+overrides AS (
+  SELECT 'override:' || r.reaction_id AS request_id, r.ts,
+         TRY_CAST(nullif(regexp_extract(m.embeds[1].footer.text, {_PATTERN}, 1), '') AS BIGINT) AS item_id
+  FROM reactions r JOIN chat_messages m ON m.channel_id = r.channel_id AND m.message_id = r.message_id
+  WHERE r.user_id <> {_CURATOR} AND r.emoji = chr(9197) || chr(65039)
+    AND coalesce(contains(m.embeds[1].title, 'dupe(s) found for'), false)
+),
+requests AS (
+  SELECT 'scheduled:' || feed_id || ':' || strftime(snapshot_ts, '%Y-%m-%d %H:%M:%S.%f') AS request_id,
+         'scheduled' AS origin, snapshot_ts AS ts, item_id, false AS skip_dupes FROM passed_top
+  UNION ALL SELECT request_id, 'manual', ts, item_id, false FROM manual WHERE item_id IS NOT NULL
+  UNION ALL SELECT request_id, 'override', ts, item_id, true FROM overrides WHERE item_id IS NOT NULL
+),
+req_looked AS (
+  SELECT r.*, v.fetched_ts, v.title AS full_title,
+         CASE WHEN v.url = '' THEN {_ITEM} || r.item_id ELSE v.url END AS url
+  FROM requests r ASOF LEFT JOIN version_pick v ON r.item_id = v.item_id AND r.ts >= v.fetched_ts
+),
+ledger AS (SELECT url, count(*) AS n FROM posted_links WHERE url IS NOT NULL GROUP BY url),
+req_ranked AS (
+  SELECT r.*, coalesce(ledger.n, 0) AS ledger_n,
+         row_number() OVER w AS url_rank,
+         first_value(r.skip_dupes) OVER w AS first_forced,
+         coalesce(sum(CASE WHEN r.skip_dupes THEN 1 ELSE 0 END) OVER (
+           PARTITION BY r.url ORDER BY r.ts, r.request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS forced_before
+  FROM req_looked r LEFT JOIN ledger USING (url)
+  WHERE r.fetched_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY r.url ORDER BY r.ts, r.request_id)
+),
+req_decided AS (
+  SELECT request_id, origin, ts, item_id, skip_dupes, url, full_title,
+    CASE WHEN skip_dupes OR (url_rank = 1 AND ledger_n = 0) THEN 'posted' ELSE 'duplicate' END AS outcome,
+    ledger_n AS ledger_matches,
+    forced_before + CASE WHEN url_rank > 1 AND NOT first_forced AND ledger_n = 0 THEN 1 ELSE 0 END AS earlier_posts
+  FROM req_ranked
+  UNION ALL
+  SELECT request_id, origin, ts, item_id, skip_dupes, NULL, NULL, 'error', NULL, NULL
+  FROM req_looked WHERE fetched_ts IS NULL
+)"""
+
+PUBLISH_ALL_ORIGINS = f"""WITH {SNAPSHOT_CTE}, {STORY_CTE}, {SAMPLE_CTE}, {REQUESTS_CTE}
+SELECT request_id, origin, ts, item_id, skip_dupes, outcome, url,
+  CASE WHEN full_title IS NULL THEN NULL WHEN octet_length(encode(full_title)) <= 80 THEN full_title
+       ELSE left(full_title, CAST(len(list_filter(range(1, 81),
+            lambda i: octet_length(encode(left(full_title, i))) <= 80)) AS BIGINT)) END AS title,
+  CASE WHEN outcome = 'posted' THEN CAST(('0x' || substr(md5(request_id), 1, 15)) AS BIGINT) END AS post_id,
+  CASE WHEN outcome = 'duplicate' THEN ledger_matches + earlier_posts END AS n_matches
+FROM req_decided"""
+
+OUTCOME_ROUTING = f"""WITH {SNAPSHOT_CTE}, {STORY_CTE}, {SAMPLE_CTE}, {REQUESTS_CTE}
+SELECT request_id, ts, skip_dupes, url, outcome, ledger_matches, earlier_posts FROM req_decided"""
+
+REQUEST_UNION = f"""WITH {SNAPSHOT_CTE}, {STORY_CTE}, {SAMPLE_CTE}, {REQUESTS_CTE}
+SELECT request_id, origin, ts, item_id, skip_dupes FROM requests"""
+
 QUERIES = {
+    "publish_all_origins": PUBLISH_ALL_ORIGINS,
+    "outcome_routing": OUTCOME_ROUTING,
+    "request_union": REQUEST_UNION,
     "hourly_snapshot_sample": HOURLY_SNAPSHOT_SAMPLE,
     "snapshot_ingest": SNAPSHOT_INGEST,
     "story_ingest": STORY_INGEST,

@@ -27,10 +27,25 @@ class Tables:
         return self.spark.read.schema(schemas.RAW[name]).parquet(self.path(name))
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table read as a file stream.
+
+        A table stored as a folder of files is streamed as is; a table stored
+        as one file is streamed from its folder with a file-name filter, since
+        file stream sources read folders.
+        """
         reader = self.spark.readStream.schema(schemas.RAW[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path(name))
+        path = self.path(name)
+        if self._is_dir(path):
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.base)
+
+    def _is_dir(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
     def feed_snapshots(self) -> DataFrame:
         return self.read("feed_snapshots")
