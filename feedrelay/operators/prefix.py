@@ -72,7 +72,11 @@ def running(
     carry = totals.select(
         *part, *[_AGGS[s.kind](F.col(f"_t_{s.name}")).over(carry_w).alias(f"_c_{s.name}") for s in specs]
     )
-    joined = local.join(carry, on=part, how="left")
+    # Null-safe on the keys: rows with a null key still get their carry.
+    renamed = carry.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(part)],
+                           *[F.col(f"_c_{s.name}") for s in specs])
+    cond = [local[c].eqNullSafe(renamed[f"_k_{i}"]) for i, c in enumerate(part)]
+    joined = local.join(renamed, on=cond, how="left").drop(*[f"_k_{i}" for i in range(len(part))])
     out = joined.withColumns(
         {s.name: _combine(s.kind, F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")) for s in specs}
     )

@@ -60,7 +60,9 @@ def edge_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     yield out
 
 
-def notification_alerts(tables: Tables, run: StreamRun, settings: Settings = DEFAULTS) -> DataFrame:
+def notification_alerts(
+    tables: Tables, run: StreamRun, settings: Settings = DEFAULTS, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the poll log into edge events and their outbox cards.
 
     State per account (previous flag, latest taken ts) is checkpointed and
@@ -68,7 +70,7 @@ def notification_alerts(tables: Tables, run: StreamRun, settings: Settings = DEF
     nor loses an edge. Each batch writes its events and cards to its own
     folders.
     """
-    polls = tables.stream("status_polls").select("poll_id", "account_id", "ts", "has_new", "error")
+    polls = tables.stream("status_polls", max_files_per_trigger).select("poll_id", "account_id", "ts", "has_new", "error")
     events = polls.groupBy("account_id").applyInPandasWithState(
         edge_step, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -23,7 +23,11 @@ def _rows(df: DataFrame, window_col: str, pick_col: str) -> DataFrame:
 
 
 def hourly_sampling(
-    tables: Tables, run: StreamRun, lateness: str = "10 minutes", drain: bool = True
+    tables: Tables,
+    run: StreamRun,
+    lateness: str = "10 minutes",
+    drain: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Earliest landed ranking per feed and UTC hour, emitted once per hour.
 
@@ -33,7 +37,7 @@ def hourly_sampling(
     hours still open, read from the query's checkpointed state, so a single
     pass over a finished log yields every hour.
     """
-    src = tables.stream("feed_snapshots")
+    src = tables.stream("feed_snapshots", max_files_per_trigger)
     hourly = src.withWatermark("snapshot_ts", lateness).groupBy("feed_id", F.window("snapshot_ts", "1 hour")).agg(
         _pick().alias("p")
     )
