@@ -42,7 +42,7 @@ def edge_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     running = np.maximum.accumulate(np.concatenate([[floor], us]))
     late = us < running[:-1]
     taken = polls[~late]
-    flags = taken["has_new"].fillna(False).astype(bool).to_numpy()
+    flags = taken["has_new"].astype("boolean").fillna(False).to_numpy(dtype=bool)
     failed = taken["error"].notna().to_numpy()
     prev_flags = np.concatenate([[bool(prev)], flags[:-1]])
     emit = failed | (~failed & flags & ~prev_flags)
