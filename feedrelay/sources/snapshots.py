@@ -31,15 +31,22 @@ def snapshot_body_check(body: Column, parsed: Column) -> tuple[Column, Column, C
         .when(null_element, F.lit("null element"))
     )
     valid = reason.isNull()
-    ids = F.when(valid, F.coalesce(arr, F.array().cast("array<bigint>")))
+    ids = F.when(valid, _ids_or_empty(parsed))
     return valid, reason, ids
 
 
+def _ids_or_empty(parsed: Column) -> Column:
+    return F.coalesce(F.try_variant_get(parsed, "$", "array<bigint>"), F.array().cast("array<bigint>"))
+
+
 def with_decoded_body(snapshots: DataFrame) -> DataFrame:
     """Add ``valid``, ``reason`` and ``ids`` columns decoded from ``body``."""
     parsed = with_evaluated(snapshots, "_parsed", F.try_parse_json(F.col("body")))
-    valid, reason, ids = snapshot_body_check(F.col("body"), F.col("_parsed"))
-    return parsed.withColumns({"valid": valid, "reason": reason, "ids": ids}).drop("_parsed")
+    _, reason, _ = snapshot_body_check(F.col("body"), F.col("_parsed"))
+    checked = with_evaluated(parsed, "reason", reason)
+    valid = F.col("reason").isNull()
+    ids = F.when(valid, _ids_or_empty(F.col("_parsed")))
+    return checked.withColumns({"valid": valid, "ids": ids}).drop("_parsed")
 
 
 def one_body_per_snapshot(snapshots: DataFrame) -> DataFrame:

@@ -94,5 +94,11 @@ def story_body_check(body: Column, s: Column, item_id: Column) -> dict[str, Colu
 def with_decoded_story(fetches: DataFrame) -> DataFrame:
     """Add the decoded story columns, ``valid`` and ``reason`` to each fetch row."""
     parsed = with_evaluated(fetches, "_parsed", parse_story_body(F.col("body")))
-    checked = parsed.withColumns(story_body_check(F.col("body"), F.col("_parsed"), F.col("item_id")))
-    return checked.drop("_parsed")
+    columns = story_body_check(F.col("body"), F.col("_parsed"), F.col("item_id"))
+    # The type checks behind ``reason`` are the costliest part of decoding;
+    # evaluated once here, ``valid`` then reads the result instead of
+    # repeating the checks.
+    reason = columns.pop("reason")
+    columns.pop("valid")
+    checked = with_evaluated(parsed, "reason", reason)
+    return checked.withColumns({"valid": F.col("reason").isNull(), **columns}).drop("_parsed")
