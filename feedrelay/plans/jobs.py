@@ -24,8 +24,13 @@ from feedrelay.sources.tables import Tables
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
-def _svc(spark: SparkSession, sf_dir: str) -> Service:
-    return Service(Tables(spark, sf_dir), DEFAULTS)
+def _svc(spark: SparkSession, sf_dir: str, materialized: bool = True) -> Service:
+    return Service(Tables(spark, sf_dir), DEFAULTS, materialized)
+
+
+def _single_read(spark: SparkSession, sf_dir: str) -> Service:
+    """A Service for jobs that read each intermediate once: nothing to write ahead."""
+    return _svc(spark, sf_dir, materialized=False)
 
 
 def _instant(value: dt.datetime):
@@ -38,7 +43,7 @@ def snapshot_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def story_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _svc(spark, sf_dir).versions
+    return _single_read(spark, sf_dir).versions
 
 
 def chat_message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,11 +68,11 @@ def extract_item_refs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Stories ----------------------------------------------------------------------
 def story_current(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.story_current(_svc(spark, sf_dir).versions)
+    return reports.story_current(_single_read(spark, sf_dir).versions)
 
 
 def stories_as_of(spark: SparkSession, sf_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reports.stories_as_of(_svc(spark, sf_dir).versions, _instant(t))
+    return reports.stories_as_of(_single_read(spark, sf_dir).versions, _instant(t))
 
 
 def story_fetch_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,22 +86,22 @@ def story_title_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def effective_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    svc = _svc(spark, sf_dir)
+    svc = _single_read(spark, sf_dir)
     return reports.effective_urls(reports.story_current(svc.versions), svc.settings)
 
 
 def fit_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    svc = _svc(spark, sf_dir)
+    svc = _single_read(spark, sf_dir)
     return reports.fit_titles(reports.story_current(svc.versions), svc.settings)
 
 
 def story_permalinks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    svc = _svc(spark, sf_dir)
+    svc = _single_read(spark, sf_dir)
     return reports.story_permalinks(reports.story_current(svc.versions), svc.settings)
 
 
 def url_shared_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    svc = _svc(spark, sf_dir)
+    svc = _single_read(spark, sf_dir)
     return reports.url_shared_stories(reports.story_current(svc.versions), svc.settings)
 
 
