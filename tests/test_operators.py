@@ -117,3 +117,14 @@ def test_routing_cases(spark):
     assert [o for o, _ in run(["a"], [("a", True), ("a", True)])] == ["posted", "posted"]
     assert run([], [("a", True), ("a", False)]) == [("posted", 0), ("duplicate", 1)]
     assert run([], [("a", False), ("a", True), ("a", False)]) == [("posted", 0), ("posted", 1), ("duplicate", 2)]
+
+
+def test_running_joins_nothing(spark):
+    # Earlier buckets arrive as head rows of a union, so the data rows take one
+    # shuffle for the window and no join at all.
+    df = spark.createDataFrame([("k", _ts(s), s) for s in [0, 10, 5000]], "k string, ts timestamp, id long")
+    out = running(df, ["k"], [F.col("ts"), F.col("id")], F.floor(F.unix_seconds("ts") / 1000),
+                  [Running("n", "sum", F.lit(1))])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert sorted(r["n"] for r in out.collect()) == [0, 1, 2]
