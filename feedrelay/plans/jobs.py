@@ -278,7 +278,8 @@ def story_journey(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_requested_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.top_requested_urls(_svc(spark, sf_dir).decided_all)
+    svc = _svc(spark, sf_dir)
+    return reports.top_requested_urls(svc.decided_all, svc.posted_links)
 
 
 # Ledger ----------------------------------------------------------------------------

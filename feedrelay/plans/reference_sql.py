@@ -373,6 +373,49 @@ SELECT request_id, ts, skip_dupes, url, outcome, ledger_matches, earlier_posts F
 REQUEST_UNION = f"""WITH {SNAPSHOT_CTE}, {STORY_CTE}, {SAMPLE_CTE}, {REQUESTS_CTE}
 SELECT request_id, origin, ts, item_id, skip_dupes FROM requests"""
 
+# Positions 1..30 of every decoded ranking, not only the hourly samples.
+FRONT_PAGE_CTE = """
+front_all AS (
+  SELECT feed_id, snapshot_ts, CAST(pos AS INTEGER) AS pos, ids[pos] AS item_id
+  FROM (SELECT *, generate_subscripts(ids, 1) AS pos FROM snap_ids WHERE valid)
+  WHERE pos <= 30
+)"""
+
+FRONT_PAGE = f"""WITH {SNAPSHOT_CTE}, {FRONT_PAGE_CTE}
+SELECT * FROM front_all"""
+
+FRONT_PAGE_HISTORY = f"""WITH {SNAPSHOT_CTE}, {FRONT_PAGE_CTE}
+SELECT feed_id, item_id, count(DISTINCT snapshot_ts) AS n_snapshots,
+       min(snapshot_ts) AS first_seen_ts, max(snapshot_ts) AS last_seen_ts,
+       CAST(min(pos) AS INTEGER) AS best_pos,
+       count(DISTINCT snapshot_ts) FILTER (WHERE pos = 1) AS n_top
+FROM front_all GROUP BY feed_id, item_id"""
+
+STORY_PERMALINKS = f"""WITH {STORY_CTE},
+cur AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY fetched_ts DESC, score DESC, n_comments DESC,
+                             title DESC, url DESC, author DESC) = 1
+)
+SELECT item_id, author, {_ITEM} || item_id AS item_link,
+       'https://news.feedsite.example/user?id=' || author AS author_link
+FROM cur"""
+
+TOP_REQUESTED_URLS = f"""WITH {SNAPSHOT_CTE}, {STORY_CTE}, {SAMPLE_CTE}, {REQUESTS_CTE},
+per_url AS (
+  SELECT url, count(*) AS n_requests,
+         count(*) FILTER (WHERE outcome = 'posted') AS n_posted,
+         count(*) FILTER (WHERE outcome = 'duplicate') AS n_duplicate,
+         count(DISTINCT item_id) AS n_items
+  FROM req_decided WHERE outcome <> 'error' GROUP BY url
+),
+ledger_all AS (SELECT url, count(*) AS n FROM posted_links GROUP BY url)
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, url) AS INTEGER) AS rank,
+       p.url, n_requests, n_posted, n_duplicate, n_items, coalesce(l.n, 0) AS ledger_posts
+FROM per_url p LEFT JOIN ledger_all l USING (url)
+ORDER BY n_requests DESC, p.url
+LIMIT 20"""
+
 QUERIES = {
     "publish_all_origins": PUBLISH_ALL_ORIGINS,
     "outcome_routing": OUTCOME_ROUTING,
@@ -394,4 +437,8 @@ QUERIES = {
     "relative_age": RELATIVE_AGE,
     "fit_titles": FIT_TITLES,
     "effective_urls": EFFECTIVE_URLS,
+    "front_page": FRONT_PAGE,
+    "front_page_history": FRONT_PAGE_HISTORY,
+    "story_permalinks": STORY_PERMALINKS,
+    "top_requested_urls": TOP_REQUESTED_URLS,
 }

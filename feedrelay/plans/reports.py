@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrelay.config import DEFAULTS, Settings
@@ -331,17 +331,29 @@ def story_journey(decided: DataFrame, front: DataFrame) -> DataFrame:
     )
 
 
-def top_requested_urls(decided: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` effective URLs with the most posting requests (hot keys of dedup)."""
-    per_url = decided.filter(F.col("url").isNotNull()).groupBy("url").agg(
+def top_requested_urls(decided: DataFrame, ledger: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` effective URLs with the most decided (non-error) requests.
+
+    Ties go to the smaller URL in byte order. The top ``k`` is taken before the
+    ledger is consulted, so only the ledger rows of those URLs are counted.
+    """
+    per_url = decided.filter(F.col("outcome") != "error").groupBy("url").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum((F.col("outcome") == "posted").cast("bigint")).alias("n_posted"),
         F.sum((F.col("outcome") == "duplicate").cast("bigint")).alias("n_duplicate"),
         F.countDistinct("item_id").alias("n_items"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
     )
-    return per_url.orderBy(F.col("n_requests").desc(), F.col("url")).limit(k)
+    order = [F.col("n_requests").desc(), F.col("url")]
+    top = per_url.orderBy(*order).limit(k)
+    posts = ledger.join(top.select("url"), "url", "left_semi").groupBy("url").agg(
+        F.count(F.lit(1)).alias("ledger_posts")
+    )
+    # At most k rows reach this window, so one partition holds them all.
+    ranked = top.join(posts, "url", "left").withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select(
+        "rank", "url", "n_requests", "n_posted", "n_duplicate", "n_items",
+        F.coalesce(F.col("ledger_posts"), F.lit(0).cast("bigint")).alias("ledger_posts"),
+    )
 
 
 def lookup_staleness(decided: DataFrame, versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
