@@ -416,6 +416,61 @@ FROM per_url p LEFT JOIN ledger_all l USING (url)
 ORDER BY n_requests DESC, p.url
 LIMIT 20"""
 
+# Current stories: the latest version of each item, ties as in story_current.
+CURRENT_CTE = """
+cur AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY fetched_ts DESC, score DESC, n_comments DESC,
+                             title DESC, url DESC, author DESC) = 1
+)"""
+
+STORY_TITLE_EDITS = f"""WITH {STORY_CTE},
+seq AS (
+  SELECT item_id, fetched_ts, title,
+         lag(title) OVER (PARTITION BY item_id ORDER BY fetched_ts, score, n_comments, title, url, author,
+                          created_s, kids, type) AS old_title
+  FROM versions
+)
+SELECT item_id, fetched_ts, old_title, title AS new_title FROM seq
+WHERE old_title IS NOT NULL AND old_title <> title"""
+
+URL_SHARED_STORIES = f"""WITH {STORY_CTE}, {CURRENT_CTE},
+eff AS (SELECT item_id, CASE WHEN url = '' THEN {_ITEM} || item_id ELSE url END AS effective_url FROM cur)
+SELECT effective_url, count(*) AS n_items, list_sort(list(item_id)) AS item_ids
+FROM eff GROUP BY effective_url HAVING count(*) >= 2"""
+
+STORY_SCORE_AT_AGES = f"""WITH {STORY_CTE}, {CURRENT_CTE},
+points AS (
+  SELECT c.item_id, c.created_s, h, make_timestamp((c.created_s + 3600 * h) * 1000000) AS at
+  FROM cur c, (VALUES (1), (6), (24)) AS ages(h)
+  WHERE c.created_s > 0
+),
+seen AS (
+  SELECT p.item_id, p.created_s, p.h, v.score, v.n_comments
+  FROM points p ASOF LEFT JOIN version_pick v ON p.item_id = v.item_id AND p.at >= v.fetched_ts
+)
+SELECT item_id, created_s,
+  max(score) FILTER (WHERE h = 1) AS score_h1, max(n_comments) FILTER (WHERE h = 1) AS comments_h1,
+  max(score) FILTER (WHERE h = 6) AS score_h6, max(n_comments) FILTER (WHERE h = 6) AS comments_h6,
+  max(score) FILTER (WHERE h = 24) AS score_h24, max(n_comments) FILTER (WHERE h = 24) AS comments_h24
+FROM seen GROUP BY item_id, created_s"""
+
+SNAPSHOT_RANK_CHANGES = f"""WITH {SNAPSHOT_CTE},
+fronts AS (
+  SELECT feed_id, snapshot_ts, list_distinct(ids[1:30]) AS front_set, ids[1] AS top
+  FROM snap_ids WHERE valid AND len(ids) > 0
+),
+seq AS (
+  SELECT *, lag(snapshot_ts) OVER w AS prev_ts, lag(front_set) OVER w AS prev_set, lag(top) OVER w AS prev_top
+  FROM fronts WINDOW w AS (PARTITION BY feed_id ORDER BY snapshot_ts)
+)
+SELECT feed_id, snapshot_ts, prev_ts,
+  CAST(len(list_filter(front_set, lambda x: NOT list_contains(prev_set, x))) AS BIGINT) AS n_entered,
+  CAST(len(list_filter(prev_set, lambda x: NOT list_contains(front_set, x))) AS BIGINT) AS n_left,
+  CAST(len(list_filter(front_set, lambda x: list_contains(prev_set, x))) AS BIGINT) AS n_kept,
+  top IS DISTINCT FROM prev_top AS top_changed
+FROM seq WHERE prev_ts IS NOT NULL"""
+
 QUERIES = {
     "publish_all_origins": PUBLISH_ALL_ORIGINS,
     "outcome_routing": OUTCOME_ROUTING,
@@ -441,4 +496,8 @@ QUERIES = {
     "front_page_history": FRONT_PAGE_HISTORY,
     "story_permalinks": STORY_PERMALINKS,
     "top_requested_urls": TOP_REQUESTED_URLS,
+    "story_title_edits": STORY_TITLE_EDITS,
+    "url_shared_stories": URL_SHARED_STORIES,
+    "story_score_at_ages": STORY_SCORE_AT_AGES,
+    "snapshot_rank_changes": SNAPSHOT_RANK_CHANGES,
 }

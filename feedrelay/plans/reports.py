@@ -87,7 +87,6 @@ def story_title_edits(versions: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
     return scanned.filter(F.col("prev").isNotNull() & (F.col("prev.title") != F.col("title"))).select(
         "item_id",
-        F.col("prev.fetched_ts").alias("prev_fetched_ts"),
         "fetched_ts",
         F.col("prev.title").alias("old_title"),
         F.col("title").alias("new_title"),
@@ -125,40 +124,37 @@ def story_permalinks(current: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def url_shared_stories(current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Current stories whose effective URL is shared with at least one other story.
+    """Effective URLs held by at least two current stories, with their ids ascending.
 
-    One row per story: the URL, the group's size and its smallest item id.
-    The group is summarised by a partial aggregate and joined back, never
-    gathered into one list.
+    The count is a partial aggregate; only URLs that are shared keep their id
+    list, and each list is as long as its group, which the report must show.
     """
-    eff = current.select("item_id", "title", effective_url(F.col("url"), F.col("item_id"), settings).alias("effective_url"))
+    eff = current.select("item_id", effective_url(F.col("url"), F.col("item_id"), settings).alias("effective_url"))
     groups = eff.groupBy("effective_url").agg(
-        F.count(F.lit(1)).alias("n_stories"), F.min("item_id").alias("first_item_id")
-    ).filter(F.col("n_stories") >= 2)
-    return eff.join(groups, "effective_url").select(
-        "effective_url", "item_id", "title", "n_stories", "first_item_id"
+        F.count(F.lit(1)).alias("n_items"), F.array_sort(F.collect_list("item_id")).alias("item_ids")
     )
+    return groups.filter(F.col("n_items") >= 2)
 
 
 def story_score_at_ages(
     current: DataFrame, versions: DataFrame, hours: tuple[int, ...] = (1, 6, 24), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score and comment count of every story 1, 6 and 24 hours after creation.
+    """Score and comment count of every dated story 1, 6 and 24 hours after creation.
 
     Each (story, age) is an as-of lookup at created_s + age; null when the
     archive has no version by then.
     """
     ages = F.explode(F.array(*[F.lit(h) for h in hours])).alias("age_h")
-    lookups = current.select("item_id", "created_s", ages).withColumn(
+    lookups = current.filter(F.col("created_s") > 0).select("item_id", "created_s", ages).withColumn(
         "at", F.timestamp_seconds(F.col("created_s") + F.col("age_h") * 3600)
     )
     looked = lookup_versions(lookups, "at", versions, settings)
     pivoted = looked.groupBy("item_id", "created_s").pivot("age_h", list(hours)).agg(
         F.first(F.col("version.score")).alias("score"), F.first(F.col("version.n_comments")).alias("n_comments")
     )
-    out = [F.col("item_id"), F.timestamp_seconds(F.col("created_s")).alias("created_ts")]
+    out = [F.col("item_id"), F.col("created_s")]
     for h in hours:
-        out += [F.col(f"{h}_score").alias(f"score_{h}h"), F.col(f"{h}_n_comments").alias(f"comments_{h}h")]
+        out += [F.col(f"{h}_score").alias(f"score_h{h}"), F.col(f"{h}_n_comments").alias(f"comments_h{h}")]
     return pivoted.select(*out)
 
 
@@ -225,7 +221,7 @@ def snapshot_rank_changes(front: DataFrame, settings: Settings = DEFAULTS) -> Da
         (F.size("ids") - kept).cast("bigint").alias("n_entered"),
         (F.size("prev.ids") - kept).cast("bigint").alias("n_left"),
         kept.cast("bigint").alias("n_kept"),
-        ~F.col("top").eqNullSafe(F.col("prev.top")).alias("top_changed"),
+        (~F.col("top").eqNullSafe(F.col("prev.top"))).alias("top_changed"),
     )
 
 
