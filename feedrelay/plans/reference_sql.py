@@ -471,6 +471,13 @@ SELECT feed_id, snapshot_ts, prev_ts,
   top IS DISTINCT FROM prev_top AS top_changed
 FROM seq WHERE prev_ts IS NOT NULL"""
 
+# The story table at the default audit instant, 2026-03-16 00:00:00 UTC.
+STORIES_AS_OF = f"""WITH {STORY_CTE}
+SELECT item_id, fetched_ts, author, created_s, n_comments, kids, score, title, url, type
+FROM versions WHERE fetched_ts <= TIMESTAMP '2026-03-16 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY fetched_ts DESC, score DESC, n_comments DESC,
+                           title DESC, url DESC, author DESC) = 1"""
+
 QUERIES = {
     "publish_all_origins": PUBLISH_ALL_ORIGINS,
     "outcome_routing": OUTCOME_ROUTING,
@@ -500,4 +507,5 @@ QUERIES = {
     "url_shared_stories": URL_SHARED_STORIES,
     "story_score_at_ages": STORY_SCORE_AT_AGES,
     "snapshot_rank_changes": SNAPSHOT_RANK_CHANGES,
+    "stories_as_of": STORIES_AS_OF,
 }
