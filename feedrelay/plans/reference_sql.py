@@ -478,6 +478,14 @@ FROM versions WHERE fetched_ts <= TIMESTAMP '2026-03-16 00:00:00'
 QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY fetched_ts DESC, score DESC, n_comments DESC,
                            title DESC, url DESC, author DESC) = 1"""
 
+CHAT_REACTION_INGEST = f"""
+WITH reactions AS (SELECT DISTINCT * FROM chat_reactions),
+targets AS (SELECT DISTINCT channel_id, message_id FROM chat_messages)
+SELECT r.reaction_id, r.channel_id, r.message_id, r.user_id, r.ts,
+       r.user_id = {_CURATOR} AS is_own, r.emoji = chr(9197) || chr(65039) AS is_skip,
+       t.message_id IS NOT NULL AS target_found
+FROM reactions r LEFT JOIN targets t ON t.channel_id = r.channel_id AND t.message_id = r.message_id"""
+
 QUERIES = {
     "publish_all_origins": PUBLISH_ALL_ORIGINS,
     "outcome_routing": OUTCOME_ROUTING,
@@ -508,4 +516,5 @@ QUERIES = {
     "story_score_at_ages": STORY_SCORE_AT_AGES,
     "snapshot_rank_changes": SNAPSHOT_RANK_CHANGES,
     "stories_as_of": STORIES_AS_OF,
+    "chat_reaction_ingest": CHAT_REACTION_INGEST,
 }
