@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,9 +37,32 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def utc_format(ts: Column, pattern: str) -> Column:
-    """Format ``ts`` as wall-clock UTC text with a datetime pattern."""
-    local = ts.cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local), pattern)
+    """Format ``ts`` as wall-clock UTC text.
+
+    ``pattern`` may hold yyyy, MM, dd, HH, mm, ss, SSS, SSSSSS and text in
+    single quotes. Formatting from the parts keeps the session's zone, and the
+    hours its clock skips or repeats, out of the result.
+    """
+    micros, day = F.unix_micros(ts), utc_day(ts)
+    parts = {
+        "yyyy": F.year(day),
+        "MM": F.month(day),
+        "dd": F.day(day),
+        "HH": F.pmod(F.floor(micros / F.lit(_HOUR_US)), F.lit(24)),
+        "mm": F.floor(F.pmod(micros, F.lit(_HOUR_US)) / F.lit(60_000_000)),
+        "ss": F.floor(F.pmod(micros, F.lit(60_000_000)) / F.lit(1_000_000)),
+        "SSS": F.floor(F.pmod(micros, F.lit(1_000_000)) / F.lit(1_000)),
+        "SSSSSS": F.pmod(micros, F.lit(1_000_000)),
+    }
+    texts = []
+    for token in re.findall(r"'[^']*'|[A-Za-z]+|[^A-Za-z']+", pattern):
+        if token in parts:
+            texts.append(F.lpad(parts[token].cast("string"), len(token), "0"))
+        elif token[0].isalpha():
+            raise ValueError(f"unknown part of a time pattern: {token}")
+        else:
+            texts.append(F.lit(token.strip("'")))
+    return F.concat(*texts)
 
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:

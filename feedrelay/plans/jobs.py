@@ -1,9 +1,8 @@
 """Every job as a function of (spark, dataset folder) returning a DataFrame.
 
-The folder holds the raw tables as ``<name>.parquet``. Jobs that also write
-tables (ledger, comments, outbox, stream outputs) have writer counterparts in
-``feedrelay.sinks`` and ``feedrelay.streaming``; the functions here return the
-rows those writers store.
+The folder holds the raw tables as ``<name>.parquet``. Jobs that publish also
+add to the post ledger, comments and outbox below their ``output`` folder; a run
+without one writes to a new folder of the session.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from feedrelay.functions.age import relative_age as age_words
 from feedrelay.functions.times import epoch_seconds
 from feedrelay.plans import alerts, cards, curation, ingest, publishing, reports, views
 from feedrelay.plans.service import Service
+from feedrelay.sinks.materialize import new_folder
+from feedrelay.sinks.outputs import COMMENTS, LEDGER, OUTBOX, add_rows
 from feedrelay.sources.tables import Tables
 
 # Default instant of the as-of reports: 2026-03-16 00:00:00 UTC.
@@ -142,8 +143,12 @@ def curate_top_story(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.curate_top_story(_svc(spark, sf_dir))
 
 
-def scheduled_curation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return views.scheduled_curation(_svc(spark, sf_dir))
+def scheduled_curation(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    rows = views.scheduled_curation(svc)
+    errors = cards.error_cards(rows, svc.decided_scheduled, None, None, svc.settings)
+    _write_posts(svc, svc.decided_scheduled, errors, output)
+    return rows
 
 
 def cross_feed_top_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -178,8 +183,11 @@ def request_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.request_union(_svc(spark, sf_dir))
 
 
-def on_demand_posting(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return views.on_demand_posting(_svc(spark, sf_dir))
+def on_demand_posting(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    errors = cards.error_cards(views.scheduled_curation(svc).limit(0), svc.decided_manual, None, None, svc.settings)
+    _write_posts(svc, svc.decided_manual, errors, output)
+    return views.on_demand_posting(svc)
 
 
 def duplicate_override(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -195,8 +203,18 @@ def chat_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Publishing ----------------------------------------------------------------------
-def publish_all_origins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return publishing.publish_rows(_svc(spark, sf_dir).decided_all)
+def _write_posts(svc: Service, decided: DataFrame, errors: DataFrame, output: str | None) -> None:
+    """Add the posts, their comments, and the cards of all decisions to the tables below ``output``."""
+    output = output or new_folder(svc.posted_links.sparkSession, "published")
+    add_rows(publishing.new_ledger_rows(decided, svc.settings), output, LEDGER)
+    add_rows(cards.attribution_comments(decided, svc.settings), output, COMMENTS)
+    add_rows(views.outbox_of(decided, errors, svc), output, OUTBOX)
+
+
+def publish_all_origins(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    _write_posts(svc, svc.decided_all, views.error_cards(svc), output)
+    return publishing.publish_rows(svc.decided_all)
 
 
 def outcome_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -218,9 +236,11 @@ def drop_published(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept.select("request_id", "ts", "item_id", "skip_dupes", "url", "ledger_matches")
 
 
-def ledger_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    return publishing.ledger_upsert(svc.posted_links, publishing.new_ledger_rows(svc.decided_all, svc.settings))
+    additions = publishing.new_ledger_rows(svc.decided_all, svc.settings)
+    written = add_rows(additions, output or new_folder(spark, "ledger"), LEDGER)
+    return publishing.ledger_upsert(svc.posted_links, written)
 
 
 def duplicate_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -245,17 +265,18 @@ def posted_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cards.posted_cards(svc.decided_all, svc.settings)
 
 
-def attribution_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def attribution_comments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    return cards.attribution_comments(svc.decided_all, svc.settings)
+    comments = cards.attribution_comments(svc.decided_all, svc.settings)
+    return add_rows(comments, output or new_folder(spark, "comments"), COMMENTS)
 
 
 def error_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.error_cards(_svc(spark, sf_dir))
 
 
-def outbox_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return views.outbox_build(_svc(spark, sf_dir))
+def outbox_build(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    return add_rows(views.outbox_build(_svc(spark, sf_dir)), output or new_folder(spark, "outbox"), OUTBOX)
 
 
 def lookup_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -136,6 +136,10 @@ def url_shared_stories(current: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return groups.filter(F.col("n_items") >= 2)
 
 
+#: 9999-12-30 00:00:00 UTC in Unix seconds.
+LAST_SECOND = 253_402_128_000
+
+
 def story_score_at_ages(
     current: DataFrame, versions: DataFrame, hours: tuple[int, ...] = (1, 6, 24), settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -145,8 +149,10 @@ def story_score_at_ages(
     archive has no version by then.
     """
     ages = F.explode(F.array(*[F.lit(h) for h in hours])).alias("age_h")
+    # Creation times past the last timestamp come from sources that write other units; every version precedes them.
+    created = F.least("created_s", F.lit(LAST_SECOND))
     lookups = current.filter(F.col("created_s") > 0).select("item_id", "created_s", ages).withColumn(
-        "at", F.timestamp_seconds(F.col("created_s") + F.col("age_h") * 3600)
+        "at", F.timestamp_seconds(created + F.col("age_h") * 3600)
     )
     looked = lookup_versions(lookups, "at", versions, settings)
     pivoted = looked.groupBy("item_id", "created_s").pivot("age_h", list(hours)).agg(

@@ -134,14 +134,18 @@ class _SharedScheduled:
 
 
 def outbox_build(svc: Service) -> DataFrame:
+    """Every card of all origins' decisions and of the notification polls."""
     from feedrelay.plans.alerts import rising_edges
 
-    decided = svc.decided_all
+    alerts = cards.alert_cards(rising_edges(svc.status_polls, svc.settings), svc.settings)
+    return outbox_of(svc.decided_all, error_cards(svc), svc, alerts)
+
+
+def outbox_of(decided: DataFrame, errors: DataFrame, svc: Service, alerts: DataFrame | None = None) -> DataFrame:
+    """Cards of the given decisions, errors and alerts."""
     posted = cards.posted_cards(decided, svc.settings).join(decided.select("request_id", "ts"), "request_id")
     lists = publishing.duplicate_lists(decided, publishing.duplicate_matches(decided, svc.posted_links, settings=svc.settings))
     dups = cards.duplicate_cards(lists, svc.settings).join(lists.select("request_id", "ts"), "request_id")
-    errors = error_cards(svc)
-    alerts = cards.alert_cards(rising_edges(svc.status_polls, svc.settings), svc.settings)
     return cards.outbox(posted, dups, errors, alerts, svc.settings)
 
 

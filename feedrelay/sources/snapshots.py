@@ -24,9 +24,13 @@ def snapshot_body_check(body: Column, parsed: Column) -> tuple[Column, Column, C
     shape = F.schema_of_variant(parsed)
     arr = F.try_variant_get(parsed, "$", "array<bigint>")
     null_element = F.coalesce(F.exists(arr, lambda x: x.isNull()), F.lit(False))
+    text = F.btrim(body, F.lit(" \t\n\r"))
+    # The parser stops after the first value: only an array's own bracket may end the text.
+    whole = (text == "null") | (F.instr(text, "]") == F.char_length(text))
     reason = (
         F.when(body.isNull(), F.lit("null body"))
         .when(parsed.isNull(), F.lit("not JSON"))
+        .when(shape.isin(*_VALID_SHAPES) & ~whole, F.lit("text after the value"))
         .when(~shape.isin(*_VALID_SHAPES), F.lit("not an array of 64-bit integers"))
         .when(null_element, F.lit("null element"))
     )

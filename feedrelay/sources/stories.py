@@ -21,9 +21,8 @@ INT_FIELDS = ["descendants", "id", "score", "time"]
 STRING_FIELDS = ["by", "title", "type", "url"]
 FIELDS = ["by", "descendants", "id", "kids", "score", "time", "title", "type", "url"]
 
-_CORRUPT = "_corrupt_record"
-_SCHEMA = "struct<" + ", ".join(f"`{f}`: variant" for f in FIELDS) + f", `{_CORRUPT}`: string>"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_SCHEMA = "array<struct<" + ", ".join(f"`{f}`: variant" for f in FIELDS) + ">>"
+_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _KEY_ALTERNATION = "|".join(FIELDS)
 # A record key written with at least one upper-case letter, e.g. "Title" or "BY".
 _FOLDED_KEY = '"(?=[^"]*[A-Z])(?i:' + _KEY_ALTERNATION + r')"\s*:'
@@ -44,8 +43,13 @@ def _kind(v: Column) -> Column:
 
 
 def parse_story_body(body: Column) -> Column:
-    """The body parsed into one variant per record field plus a corrupt-text slot."""
-    return F.from_json(_fold_keys(body), _SCHEMA, _OPTIONS)
+    """The body parsed into one variant per record field; null unless it is a single JSON object.
+
+    A parser stops after the first value and would miss text after it. In an
+    array of the body and an empty object, such text breaks or changes the array.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _fold_keys(body), F.lit(",{}]")), _SCHEMA, _OPTIONS)
+    return F.when(F.size(listed) == 2, F.get(listed, 0))
 
 
 def story_body_check(body: Column, s: Column, item_id: Column) -> dict[str, Column]:
@@ -71,8 +75,8 @@ def story_body_check(body: Column, s: Column, item_id: Column) -> dict[str, Colu
     decoded_id = int_value("id")
     reason = (
         F.when(body.isNull(), F.lit("null body"))
-        .when(s.isNull(), F.lit("empty body"))
-        .when(s[_CORRUPT].isNotNull(), F.lit("not a JSON object"))
+        .when(F.btrim(body, F.lit(" \t\n\r")) == "", F.lit("empty body"))
+        .when(s.isNull(), F.lit("not a JSON object"))
         .when(~(ints_ok & strings_ok & kids_ok), F.lit("wrongly typed field"))
         .when(decoded_id == 0, F.lit("missing id"))
         .when(decoded_id != item_id, F.lit("id differs from the requested id"))

@@ -13,21 +13,16 @@ from feedrelay.functions.times import utc_day
 from feedrelay.plans import publishing, views
 from feedrelay.plans.frames import Frames
 from feedrelay.plans.service import Service
+from feedrelay.sinks.materialize import folder_exists
 from feedrelay.sources import schemas
 from feedrelay.sources.tables import Tables
 
 DAY_TEXT = "%Y-%m-%d"
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _finished_days(spark, out_dir: str) -> set[dt.date]:
     marks = f"{out_dir}/finished"
-    if not _exists(spark, marks):
+    if not folder_exists(spark, marks):
         return set()
     return {r["day"] for r in spark.read.parquet(marks).select("day").distinct().collect()}
 
@@ -53,12 +48,13 @@ def backfill(
     A day's rows, its posts and its finished mark are written in that order,
     each replacing an earlier attempt; a rerun skips to the first day without
     a mark and redoes every day from there, so stopping after any day and
-    restarting gives the same final rows.
+    restarting gives the same final rows. Days before ``first_day`` are decided
+    too, as their posts count; only the asked range is returned.
     """
     spark = tables.spark
     lo, hi = snapshot_days(tables)
     first_day, last_day = first_day or lo, last_day or hi
-    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    days = [lo + dt.timedelta(days=i) for i in range((last_day - lo).days + 1)]
     finished = _finished_days(spark, out_dir)
     start = next((i for i, d in enumerate(days) if d not in finished), len(days))
     shared = Service(tables, settings)
@@ -69,7 +65,7 @@ def backfill(
             (F.col("snapshot_ts") >= F.lit(begin)) & (F.col("snapshot_ts") < F.lit(end))
         )
         ledger = tables.posted_links()
-        if _exists(spark, f"{out_dir}/posts"):
+        if folder_exists(spark, f"{out_dir}/posts"):
             earlier = spark.read.schema(_POSTS_WITH_DAY).parquet(f"{out_dir}/posts").filter(F.col("day") < F.lit(day))
             ledger = ledger.unionByName(earlier.drop("day"))
         frames = Frames(feed_snapshots_df=snaps, story_fetches_df=tables.story_fetches(), posted_links_df=ledger)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrelay.sinks.materialize import folder_exists
 from feedrelay.sources.tables import Tables
 from feedrelay.streaming.runtime import StreamRun, run_available_now
 
@@ -26,16 +27,16 @@ def hourly_sampling(
     tables: Tables,
     run: StreamRun,
     lateness: str = "10 minutes",
-    drain: bool = True,
+    ended: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Earliest landed ranking per feed and UTC hour, emitted once per hour.
 
     A watermark of ``lateness`` on snapshot_ts closes each hour; append mode
     emits an hour once, after the watermark passes its end, and rows behind
-    the watermark are dropped. When the input has ended, ``drain`` emits the
-    hours still open, read from the query's checkpointed state, so a single
-    pass over a finished log yields every hour.
+    the watermark are dropped. ``ended`` says that the input is complete: the
+    hours still open are then emitted from the query's checkpointed state. An
+    hour emitted so stays as it is, whatever arrives later.
     """
     src = tables.stream("feed_snapshots", max_files_per_trigger)
     hourly = src.withWatermark("snapshot_ts", lateness).groupBy("feed_id", F.window("snapshot_ts", "1 hour")).agg(
@@ -45,13 +46,18 @@ def hourly_sampling(
     writer = _rows(hourly, "window", "p").writeStream.format("parquet").outputMode("append").option("path", emitted)
     run_available_now(writer, run.checkpoint("sampling"))
     spark = tables.spark
-    result = spark.read.parquet(emitted)
-    if not drain:
+    result, closed = spark.read.parquet(emitted), run.out("closed_at_end")
+    if ended:
+        state = spark.read.format("statestore").load(run.checkpoint("sampling"))
+        still_open = state.select(
+            F.col("key.feed_id").alias("feed_id"), F.col("key.window").alias("w"), F.col("value.max").alias("p")
+        )
+        known = result.select("feed_id", "hour_start")
+        if folder_exists(spark, closed):
+            known = known.unionByName(spark.read.parquet(closed).select("feed_id", "hour_start"))
+        _rows(still_open, "w", "p").join(known, ["feed_id", "hour_start"], "left_anti").write.mode("append").parquet(closed)
+    if not folder_exists(spark, closed):
         return result
-    state = spark.read.format("statestore").load(run.checkpoint("sampling"))
-    still_open = state.select(
-        F.col("key.feed_id").alias("feed_id"), F.col("key.window").alias("w"), F.col("value.max").alias("p")
-    )
-    drained = _rows(still_open, "w", "p").join(result.select("feed_id", "hour_start"), ["feed_id", "hour_start"], "left_anti")
-    drained.write.mode("overwrite").parquet(run.out("drained"))
-    return result.unionByName(spark.read.parquet(run.out("drained")))
+    at_end = spark.read.parquet(closed)
+    later = result.join(at_end.select("feed_id", "hour_start"), ["feed_id", "hour_start"], "left_anti")
+    return later.unionByName(at_end)

@@ -25,6 +25,10 @@ from feedrelay.sources.stories import with_decoded_story
         ("[[1]]", None),
         ("{}", None),
         ("[1,2", None),
+        ("[1,2] x", None),
+        ("[1][2]", None),
+        ("[1,2]]", None),
+        ("null x", None),
         ("", None),
         ("NULL", None),
         (None, None),
@@ -56,6 +60,11 @@ def test_snapshot_bodies(spark, body, ids):
         ('{"id":1,"kids":[1,null]}', None),
         ("{'id':1}", None),
         ('{"id":', None),
+        ('{"id":1} x', None),
+        ('{"id":1}{"id":2}', None),
+        ('{"id":1},{"id":1}', None),
+        ('{"id":1},"x":2', None),
+        ('{"id":1}]', None),
         ("", None),
         ("null", None),
         ("{}", None),
