@@ -51,8 +51,7 @@ def write_shards(
 ) -> DataFrame:
     """Write ``docs`` to ``path`` in shuffled shards and return what was written.
 
-    Adds ``shard``, ``bucket``, ``position`` (in the bucket) and ``slot``, the
-    row's gapless place in its shard.
+    Adds ``shard``, ``bucket`` and ``position``, the row's place in its bucket.
     """
     total = docs.agg(F.sum(text_bytes(F.col("text")))).first()[0] or 0
     buckets = -(-total // (shards * bucket_bytes)) or 1
@@ -71,7 +70,14 @@ def write_shards(
 
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
     shuffled.write.parquet(path)
-    written = docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def with_slots(written: DataFrame) -> DataFrame:
+    """Add ``slot``, a row's gapless place in its shard, from its place in its bucket.
+
+    The rows are joined with their buckets' starts, so leave out long columns.
+    """
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
@@ -81,12 +87,14 @@ def write_shards(
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents of ``folder`` in shuffled shards and tell where each one lies."""
     written = write_shards(spark.read.parquet(f"{folder}/documents.parquet"), new_folder(spark, "shards"))
-    return written.select(
+    placed = written.select(
         "doc_id",
         text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
-        "slot",
+        "bucket",
+        "position",
         shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+    return with_slots(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -145,7 +145,7 @@ def test_word_encoder_on_odd_characters():
 
 
 def test_shards(docs, texts, tmp_path):
-    written = sharding.write_shards(docs, str(tmp_path / "shards"), bucket_bytes=2_000).collect()
+    written = sharding.with_slots(sharding.write_shards(docs, str(tmp_path / "shards"), bucket_bytes=2_000)).collect()
     assert sorted(r.doc_id for r in written) == list(range(len(texts)))
     assert all(r.text == texts[r.doc_id] for r in written)
     for shard in range(8):
