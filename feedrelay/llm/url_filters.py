@@ -14,7 +14,6 @@ and an empty table gives no rows.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrelay.sinks.materialize import settle
+
 #: Words whose addresses teach the model what to block.
 UNWANTED = frozenset(
     "ads adult bet bets betting casino casinos escort gamble gambling loan loans pills poker porn sex slots spam tracker "
     "track viagra xxx".split()
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The most frequent words of either model; rarer ones count as unknown.
-VOCABULARY = 100_000
 LONGEST_WORD = 24
 
 
@@ -70,91 +69,96 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) ->
     return found
 
 
-class WordSplitter(dict):
-    """Splits names into their likeliest words, given how often each word occurs."""
-
-    def __init__(self, counts: dict[str, int]):
-        super().__init__()
-        total = sum(counts.values()) + 1
-        self._costs = {word: math.log(total / n) for word, n in counts.items()}
-        self._unknown = math.log(total) + 1
-
-    def __missing__(self, name: str) -> list[str]:
-        if len(self) >= VOCABULARY:
-            self.clear()
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            best.append(min(
-                (best[start][0] + self._costs.get(name[start:end], self._unknown + 2.3 * (end - start)), start)
-                for start in range(max(0, end - LONGEST_WORD), end)
-            ))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
-        self[name] = words[::-1]
-        return self[name]
-
-    def words(self, host: str, path: str) -> list[str]:
-        """Words of all host labels but the last, and of the path."""
-        names = re.findall(r"[^\W\d_]+", host.rpartition(".")[0] + " " + path.lower())
-        return [word for name in names for word in self[name]]
-
-
-def word_counts(pages: DataFrame) -> dict[str, int]:
-    """The most frequent words of the pages' titles and hyphenated host labels, and the unwanted ones."""
+def names_in(host: Column, path: Column) -> Column:
+    """The runs of letters in all host labels but the last, and in the path."""
+    labels = F.regexp_extract(host, r"(?s)^(.*)\.", 1)
+    return F.regexp_extract_all(F.concat_ws(" ", labels, F.lower(path)), F.lit(r"(\p{L}+)"), 1)
+
+
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how often it stands in the pages' titles and hyphenated host labels; unwanted words count at least once."""
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1))
     hyphenated = F.array_join(F.filter(F.split(host_of(F.col("url")), r"\."), lambda label: label.contains("-")), " ")
     found = F.regexp_extract_all(F.concat_ws(" ", title, hyphenated), F.lit(r"(\p{L}+)"), 1)
     words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return dict.fromkeys(UNWANTED, 1) | {row[0]: row[1] for row in counts.collect()}
-
+    unwanted = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sorted(UNWANTED)))).alias("word"), F.lit(1).alias("n"))
+    return words.groupBy("word").agg(F.count("*").alias("n")).unionAll(unwanted).groupBy("word").agg(F.max("n").alias("n"))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each name's number with every part of the name that may be a word."""
+    for batch in batches:
+        numbers, parts = [], []
+        for number, name in zip(*(column.to_pylist() for column in batch.columns)):
+            own = {name[i:end] for i in range(len(name)) for end in range(i + 1, min(i + LONGEST_WORD, len(name)) + 1)}
+            numbers += [number] * len(own)
+            parts += own
+            if len(parts) > 100_000:
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "word"])
+                numbers, parts = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "word"])
+
+
+def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The split of ``name`` with the likeliest words, given how often each known part occurs among ``total`` words."""
+    costs, unknown = {word: math.log(total / n) for word, n in counts.items()}, math.log(total) + 1
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(min(
+            (best[start][0] + costs.get(name[start:end], unknown + 2.3 * (end - start)), start)
+            for start in range(max(0, end - LONGEST_WORD), end)
+        ))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``words``; only the counts of a name's own parts travel to it."""
+    counts = settle(counts)
+    total = counts.agg(F.sum("n")).first()[0] + 1
 
-def _words(host: Column, path: Column, splitter) -> Column:
     @F.arrow_udf("array<string>")
-    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for hosts, paths in batches:
-            yield pa.array(map(splitter.value.words, hosts.to_pylist(), paths.to_pylist()), pa.list_(pa.string()))
+    def split(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch))
+            yield pa.array([likeliest_words(name, dict(zip(w or [], n or [])), total) for name, w, n in rows], pa.list_(pa.string()))
 
-    return split(host, path)
+    numbered = settle(names.distinct().select(F.monotonically_increasing_id().alias("number"), "name"))
+    known = numbered.mapInArrow(_parts, "number bigint, word string").join(counts, "word")
+    known = known.groupBy("number").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    return numbered.join(known, "number", "left").select("name", split("name", "known.word", "known.n").alias("words"))
 
 
-def word_weights(words: DataFrame) -> tuple[float, dict[str, float]]:
-    """Log odds of blocking an address at all, and how much each word in ``words`` speaks for it."""
+def word_weights(words: DataFrame) -> tuple[float, DataFrame]:
+    """Log odds of blocking an address at all, and how much each ``word`` in ``words`` speaks for it, as ``weight``."""
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED))))
     examples = words.select(F.explode("words").alias("word"), F.coalesce(unwanted, F.lit(False)).alias("block"))
-    counts = examples.groupBy("word").agg(F.count_if("block").alias("blocked"), F.count_if(~F.col("block")).alias("allowed"))
-    totals = counts.agg(F.count("*"), F.sum("blocked"), F.sum("allowed")).first()
-    kept = counts.orderBy(F.desc(F.col("blocked") + F.col("allowed")), "word").limit(VOCABULARY).collect()
-    distinct, blocked, allowed = (n or 0 for n in totals)
-    return math.log((blocked + 1) / (allowed + 1)), {
-        row.word: math.log((row.blocked + 1) / (blocked + distinct)) - math.log((row.allowed + 1) / (allowed + distinct))
-        for row in kept
-    }
-
-
-def _speaks_for_blocking(words: Column, weights) -> Column:
-    @F.arrow_udf("boolean")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        odds, weight = weights.value
-        for batch in batches:
-            sums = (odds + sum(weight.get(word, 0.0) for word in words) for words in batch.to_pylist())
-            yield pa.array([total > 0 for total in sums], pa.bool_())
-
-    return judge(words)
+    counts = settle(examples.groupBy("word").agg(F.count_if("block").alias("blocked"), F.count_if(~F.col("block")).alias("allowed")))
+    distinct, blocked, allowed = (n or 0 for n in counts.agg(F.count("*"), F.sum("blocked"), F.sum("allowed")).first())
+    weight = F.log((F.col("blocked") + 1) / (blocked + distinct)) - F.log((F.col("allowed") + 1) / (allowed + distinct))
+    return math.log((blocked + 1) / (allowed + 1)), counts.select("word", weight.alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Host, path, rule and verdict of every page's url."""
-    context = pages.sparkSession.sparkContext
-    splitter = context.broadcast(WordSplitter(word_counts(pages)))
     places = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = places.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
-    worded = ruled.withColumn("words", _words(F.col("host"), F.col("path"), splitter))
-    weights = context.broadcast(word_weights(worded))
-    own = F.when(_speaks_for_blocking(F.col("words"), weights), "block").otherwise("allow")
-    return worded.select(
+    host, path = F.col("host"), F.col("path")
+    rows = settle(places.select(
+        F.monotonically_increasing_id().alias("row"), "*", fitting_rule(host, path, rules).alias("found"), names_in(host, path).alias("names")
+    ))
+    named = rows.select("row", F.explode("names").alias("name"))
+    split = split_names(named.select("name"), word_counts(pages))
+    words = settle(named.join(split, "name").groupBy("row").agg(F.flatten(F.collect_list("words")).alias("words")))
+    odds, weights = word_weights(words)
+    # Decimals add up to the same sum in any order.
+    sums = words.select("row", F.explode("words").alias("word")).join(weights, "word").groupBy("row").agg(
+        F.sum(F.col("weight").cast("decimal(18,12)")).alias("weight")
+    )
+    own = F.when(F.coalesce("weight", F.lit(0)) + odds > 0, "block").otherwise("allow")
+    return rows.join(sums, "row", "left").select(
         "page_id", "host", "path", F.col("found.place").alias("rule"), F.coalesce("found.verdict", own).alias("verdict")
     )
 

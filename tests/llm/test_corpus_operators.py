@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import random
 import re
 
@@ -184,6 +185,17 @@ def test_url_verdicts(spark):
     assert [judged[i] for i in range(len(urls))] == list(urls.values())
 
 
+def test_rare_words_count_among_many(spark):
+    filler = ["".join(letters) for letters in itertools.islice(itertools.product("bcdfghjklmnp", repeat=5), 100_001)]
+    rows = []
+    for i in range(0, len(filler), 500):
+        part = filler[i : i + 500]
+        rows += [(-1, "https://a.org/" + "/".join(part), f"<title>{' '.join(part)}</title>"), (-1, "https://casino.org/" + "/".join(part), None)]
+    rows += [(0, "https://escort.org/", None)] + [(1, "https://garden.org/", None)] * 600
+    judged = url_filters.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {(r.page_id, r.verdict) for r in judged.where("page_id >= 0").collect()} == {(0, "block"), (1, "allow")}
+
+
 def test_visible_text():
     page = """<head><title>no</title><style>.ad{display:none}</style></head><h1>Big  title</h1><p>One <b>two</b>
     <p>Three<br>four &amp; five<ul><li>a<li>b<ol><li>c</ol></ul><div class=ad>no</div><p hidden>no</p><i style="display:none">no</i>
