@@ -23,10 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A quote opens a string only at the start of an attribute's value.
+VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+    rf"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{VALUE}?+)?+)*+)>|[^<]+|<",
+    re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({VALUE}))?")
 STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
 HIDING = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
 
@@ -69,7 +73,7 @@ class Element:
         if name in self.attributes.lower():
             for key, value in ATTRIBUTE.findall(self.attributes):
                 if key.lower() == name:
-                    return html.unescape(value.strip("\"'"))
+                    return html.unescape(value[1:-1] if value[:1] in {'"', "'"} else value)
         return None
 
 

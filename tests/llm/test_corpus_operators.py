@@ -207,6 +207,11 @@ def test_visible_text():
     assert [html_text.visible_text(t) for t in ("", "<", "a < b", "<p>" * 20_000)] == ["", "<", "a < b", ""]
 
 
+def test_quotes_within_unquoted_values():
+    page = "<p><img alt=Bob's>First.</p><p title = 'a > b'>Second.</p><a href=/?q='x>It's</a> third."
+    assert html_text.visible_text(page).split("\n") == ["Bob'sFirst.", "", "Second.", "", "It's third."]
+
+
 def test_tokens_by_section(spark, docs, texts):
     import os
 
