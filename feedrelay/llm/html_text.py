@@ -31,17 +31,24 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({VALUE}))?")
-STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+DISPLAY = re.compile(r"(?i)(?<![\w-])(display|visibility)\s*:\s*([\w-]+)")
 HIDING = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noscript".split())
-NEVER_SHOWN = frozenset("head script style template title noscript iframe datalist object audio video canvas svg".split())
+NEVER_SHOWN = frozenset("head script style template title noscript iframe datalist object audio video canvas".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("title desc defs metadata symbol".split())
+#: An ordinary screen in pixels, and what else media queries may ask of it.
+SCREEN = {"width": 1280, "height": 800}
+SCREEN_HAS = frozenset(
+    "all|screen|only all|only screen|(orientation:landscape)|(hover:hover)|(hover)|(pointer:fine)|(prefers-color-scheme:light)|(color)".split("|")
+)
 #: Blocks with a blank line around them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 LINES = frozenset(
     "address article aside body caption dd details dialog div dt figcaption footer form header hgroup hr html legend li "
-    "main menu nav option search section summary tr".split()
+    "main menu nav option search section summary text tr".split()
 )
 #: Tags that end an open element, unless one of the elements after them lies between.
 IMPLIED_ENDS = {
@@ -58,16 +65,16 @@ IMPLIED_ENDS = {
     "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
-ENDS_PARAGRAPH = (SPACED | LINES) - {"option", "tr", "body", "html", "caption"}
+ENDS_PARAGRAPH = (SPACED | LINES) - {"option", "text", "tr", "body", "html", "caption"}
 
 
 class Element:
     """A tag with its attributes, and its texts and elements in order."""
 
-    __slots__ = ("tag", "attributes", "inside")
+    __slots__ = ("tag", "attributes", "inside", "drawn")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.inside = tag, attributes, []
+        self.tag, self.attributes, self.inside, self.drawn = tag, attributes, [], True
 
     def attribute(self, name: str) -> str | None:
         if name in self.attributes.lower():
@@ -115,6 +122,10 @@ def parse(page: str) -> Element:
                 close({"tr"}, {"table"})
         element = Element(tag, attributes)
         open_elements[-1].inside.append(element)
+        if held["svg"]:
+            element.drawn = tag not in UNDRAWN and element.attribute("display") != "none" and element.attribute("visibility") != "hidden"
+        if attributes.endswith("/") and (held["svg"] or tag == "svg"):
+            continue
         if tag in RAW:
             stop = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, at)
             raw = page[at : stop.start() if stop else len(page)]
@@ -180,17 +191,52 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
+def on_screen(media: str) -> bool:
+    """Whether one of the media queries in ``media`` holds on an ordinary screen; unknown conditions don't."""
+
+    def holds(condition: str) -> bool:
+        limit = re.fullmatch(r"\((?:(min|max)-)?(width|height)(:|<=?|>=?)([\d.]+)(px|r?em)\)", condition.replace(" ", ""))
+        if not limit:
+            return condition in SCREEN_HAS or condition.replace(" ", "") in SCREEN_HAS
+        bound, side, sign, number, unit = limit.groups()
+        size = float(number) * (1 if unit == "px" else 16)
+        return SCREEN[side] >= size if bound == "min" or sign[0] == ">" else SCREEN[side] <= size if bound or sign[0] == "<" else SCREEN[side] == size
+
+    queries = [" ".join(query.split()) for query in media.lower().split(",")]
+    return not media.strip() or any(
+        query.startswith("not ") != all(map(holds, query.removeprefix("not ").split(" and "))) for query in queries
+    )
+
+
+def _applies(start: str) -> bool:
+    """Whether the rules in a style sheet's block count, by what stands before the block."""
+    if not start.startswith("@"):
+        return True
+    kind, condition = re.match(r"@([\w-]*)(.*)", start, re.DOTALL).groups()
+    return on_screen(condition) if kind.lower() == "media" else kind == "layer" or kind == "supports" and "not" not in condition
+
+
 def _hidden_names(root: Element) -> set[str]:
-    """Tags, classes (with a dot) and ids (with a number sign) that the page's style sheets hide."""
-    names, waiting = set(), [root]
+    """Tags, classes (with a dot) and ids (with a number sign) that the page's style sheets hide on a screen."""
+    hides: dict[tuple[str, str], bool] = {}
+    waiting = [root]
     while waiting:
         element = waiting.pop()
-        if element.tag == "style":
-            for selectors, rule in STYLE_RULE.findall("".join(element.inside)):
-                if HIDING.search(rule):
-                    names.update(s for s in map(str.strip, selectors.split(",")) if re.fullmatch(r"[.#]?[\w-]+", s))
-        waiting += [child for child in element.inside if isinstance(child, Element)]
-    return names
+        if element.tag == "style" and on_screen(element.attribute("media") or ""):
+            sheet = re.sub(r"(?s)/\*.*?(?:\*/|\Z)|<!--|-->", " ", "".join(part for part in element.inside if isinstance(part, str)))
+            parts, blocks = re.split(r"([{}])", sheet), []
+            for text, mark in zip(parts[::2], parts[1::2]):
+                if mark == "{":
+                    start = text.rpartition(";")[2].strip()
+                    inside = not blocks or blocks[-1][1] and blocks[-1][0].startswith("@")
+                    blocks.append((start, inside and _applies(start)))
+                elif blocks:
+                    selectors, counts = blocks.pop()
+                    for name in map(str.strip, selectors.split(",") if counts else ()):
+                        if re.fullmatch(r"[.#]?[\w-]+", name):
+                            hides |= {(name, kind.lower()): value.lower() in {"none", "hidden", "collapse"} for kind, value in DISPLAY.findall(text)}
+        waiting += [child for child in reversed(element.inside) if isinstance(child, Element)]
+    return {name for (name, _), hidden in hides.items() if hidden}
 
 
 def visible_text(page: str | None) -> str | None:
@@ -201,7 +247,7 @@ def visible_text(page: str | None) -> str | None:
     hidden = _hidden_names(root) if "style" in page else set()
 
     def shown(element: Element) -> bool:
-        if element.tag in NEVER_SHOWN or element.tag in hidden:
+        if not element.drawn or element.tag in NEVER_SHOWN or element.tag in hidden:
             return False
         if not element.attributes:
             return True

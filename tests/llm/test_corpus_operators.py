@@ -212,6 +212,19 @@ def test_quotes_within_unquoted_values():
     assert html_text.visible_text(page).split("\n") == ["Bob'sFirst.", "", "Second.", "", "It's third."]
 
 
+def test_style_rules_of_other_media():
+    page = """<style>@media print { nav, .side { display:none } } @media (max-width: 600px) { p { display:none } }
+    @media screen and (min-width: 40em) { .narrow { display:none } .wide { display:block } } .gone { display:none }</style>
+    <style media=print>h1 { display:none }</style><h1>Head</h1><nav>Menu</nav><div class=side>Side</div><p>Text</p><div class=narrow>no</div><div class=gone>no</div>"""
+    assert html_text.visible_text(page).split() == ["Head", "Menu", "Side", "Text"]
+
+
+def test_labels_of_drawings():
+    page = """<p>See <svg><title>no</title><defs><text>no</text></defs><title/><desc>no</desc><path d="M0"/><text>May</text><text>June</text>
+    <text display="none">no</text></svg> here</p>"""
+    assert html_text.visible_text(page).split() == ["See", "May", "June", "here"]
+
+
 def test_tokens_by_section(spark, docs, texts):
     import os
 
