@@ -4,7 +4,9 @@ An inverted index of the benchmark's items holds each word's BM25 share of an
 item's own score, with the largest share in each block of items. Every passage
 of every document is a query: block-max WAND gives all items of which the
 passage scores at least ``MIN_SCORE``, and an item counts as leaked if enough of
-its question's word runs and of its answer's words stand in the passage.
+its question's word runs and of its answer's words stand in the passage. Where
+nearly all word runs of the question or of the whole item do, it counts as
+leaked whatever its score and answer; a second index, of word runs, finds these.
 
 The last sentence of an item is its answer, what precedes it the question; an
 item whose question would have under five words is all question. Items of fewer
@@ -32,6 +34,8 @@ from feedrelay.llm.words import plain_words
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
+#: This share of the word runs of a question or a whole item proves a leak by itself.
+SURE_OVERLAP = 0.8
 RUN_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 4
@@ -94,6 +98,14 @@ class ItemIndex:
                 tops[i // BLOCK_ITEMS] = max(tops[i // BLOCK_ITEMS], share)
             self.postings[term] = Postings([i for i, _ in pairs], [s for _, s in pairs], dict(tops), max(tops.values()))
         self.questions = {i: np.unique(_runs(self.numbers(split[i][0]))) for i in judged}
+        self.shares = {i: dict(pairs) for i, pairs in shares.items()}
+        #: Word runs in ascending order, each with a part that holds it: 2 i is item i's question, 2 i + 1 the whole item.
+        parts = {2 * i: self.questions[i] for i in judged} | {2 * i + 1: np.unique(_runs(self.numbers(words[i]))) for i in judged}
+        runs = np.concatenate([np.zeros(0, np.uint64), *parts.values()])
+        order = np.argsort(runs, kind="stable")
+        self.runs, self.holders = runs[order], np.repeat(np.array(list(parts), np.int64), [len(p) for p in parts.values()])[order]
+        self.enough = np.full(2 * len(texts), np.inf)
+        self.enough[list(parts)] = [SURE_OVERLAP * len(p) - 1e-9 for p in parts.values()]
         self.answers = {i: np.unique(self.numbers(split[i][1])) for i in judged}
         blocks = -(-len(texts) // BLOCK_ITEMS)
         self.groups = min(BOUND_GROUPS, max(blocks, 1))
@@ -165,17 +177,38 @@ class ItemIndex:
         found: dict[int, tuple[float, float, float]] = {}
         for begin in range(0, max(len(terms) - self.step, 1), PASSAGES * self.step):
             part = terms[begin : begin + (PASSAGES + 1) * self.step]
-            for start, held in self._promising(part, least):
-                passage, runs = part[start : start + 2 * self.step], None
-                for item, score in self.search(held.tolist(), least - 1e-9):
-                    runs = _runs(passage) if runs is None else runs
+            scored = ((start, self.search(held.tolist(), least - 1e-9), held, False) for start, held in self._promising(part, least))
+            for start, items, held, sure in itertools.chain(scored, self._quoted(part)):
+                runs = _runs(part[start : start + 2 * self.step]) if items else None
+                for item, score in items:
                     question = float(np.isin(self.questions[item], runs).mean())
                     answer = self.answers[item]
                     answered = float(np.isin(answer, held).mean()) if len(answer) else 1.0
-                    if min(question, answered) >= overlap and (score, question, answered) > found.get(item, (0.0,)):
+                    if (sure or min(question, answered) >= overlap) and (score, question, answered) > found.get(item, (0.0,)):
                         found[item] = (score, question, answered)
         return found
 
+    def _sure(self, runs: np.ndarray) -> list[int]:
+        """The items of which ``runs`` hold nearly all of the question or of the whole."""
+        runs = np.unique(runs)
+        first, last = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
+        held = [self.holders[a:b] for a, b in zip(first[last > first], last[last > first])]
+        parts, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.int64), np.zeros(0))
+        return np.unique(parts[counts >= self.enough[parts]] // 2).tolist()
+
+    def _quoted(self, terms: np.ndarray) -> Iterator[tuple[int, list[tuple[int, float]], np.ndarray, bool]]:
+        """Start of each passage that quotes items, these items with their scores, its distinct known words, and that this is proof."""
+        runs = _runs(terms)
+        if not len(self.runs) or not len(runs):
+            return
+        at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
+        steps = np.unique(np.flatnonzero(self.runs[at] == runs) // self.step)
+        for n in np.union1d(steps, np.maximum(steps - 1, 0)).tolist():
+            passage = terms[n * self.step : (n + 2) * self.step]
+            if items := self._sure(_runs(passage)):
+                held = np.unique(passage[passage != UNKNOWN])
+                yield n * self.step, [(i, sum(self.shares[i].get(t, 0.0) for t in held.tolist())) for i in items], held, True
+
     def _promising(self, terms: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
         """Start and distinct known words of each passage whose words could reach ``least`` in a group of blocks.
 

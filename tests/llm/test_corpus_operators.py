@@ -96,6 +96,16 @@ def test_leaks(spark, docs):
     assert decontamination.leaks(both, benchmark.limit(0)).count() == 0
 
 
+def test_items_quoted_without_their_last_sentence():
+    question, answer = " ".join(WORDS[:12]), " ".join(WORDS[20:60])
+    index = decontamination.ItemIndex([f"{question}. {answer}.", *(prose(i, 30) for i in range(40))])
+    text = " ".join(["other"] * 300 + [question] + ["words"] * 300)
+    found = index.matches(index.numbers(decontamination.plain_words(text)), 0.5, 0.5)
+    assert {item: overlaps for item, (_, *overlaps) in found.items()} == {0: [1.0, 0.0]}
+    half = text.replace(" ".join(WORDS[6:12]), "")
+    assert not index.matches(index.numbers(decontamination.plain_words(half)), 0.5, 0.5)
+
+
 def test_block_max_search_finds_what_full_scoring_finds():
     index = decontamination.ItemIndex([prose(i, 12) for i in range(150)])
     choice = random.Random(5)
