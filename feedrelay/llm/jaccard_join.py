@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedrelay.llm.components import connected_components
 from feedrelay.llm.words import plain_words, run_hashes
-from feedrelay.sinks.materialize import settle
+from feedrelay.sinks.materialize import materialize, settle
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -61,14 +61,14 @@ def text_key(words: list[str]) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(words))
 
 
-SIGNATURES = "doc_id bigint, node binary, n_words bigint, branches array<bigint>"
+SIGNATURES = "row bigint, doc_id bigint, node binary, n_words bigint, branches array<bigint>"
 
 
 def _sign(batches: Iterator[pa.RecordBatch], trees: int, depth: int) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(1).integers(0, 1 << 63, trees * depth, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         nodes, sizes, branches = [], [], []
-        for text in batch.column(1):
+        for text in batch.column(2):
             words = plain_words(text.as_py())
             least = minima(run_hashes(words, SHINGLE_WORDS), factors).tobytes()
             nodes.append(text_key(words))
@@ -77,8 +77,8 @@ def _sign(batches: Iterator[pa.RecordBatch], trees: int, depth: int) -> Iterator
                 xxhash.xxh3_64_intdigest(least[8 * depth * t : 8 * depth * (t + 1)], t) - (1 << 63) for t in range(trees)
             ])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()), pa.array(branches, pa.list_(pa.int64()))],
-            ["doc_id", "node", "n_words", "branches"],
+            [batch.column(0), batch.column(1), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()), pa.array(branches, pa.list_(pa.int64()))],
+            ["row", "doc_id", "node", "n_words", "branches"],
         )
 
 
@@ -149,10 +149,8 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
                 if len(held) > 1:
                     out += _compare(list(held.values()), similarity)
                 cell, held = (branch, first, second), {}
-            words = plain_words(text)
-            if text_key(words) == node:  # else another text under the same doc_id
-                shingles = np.unique(run_hashes(words, SHINGLE_WORDS))
-                held[node] = (node, copies, branches, (tree, first, second, side), shingles)
+            shingles = np.unique(run_hashes(plain_words(text), SHINGLE_WORDS))
+            held[node] = (node, copies, branches, (tree, first, second, side), shingles)
         if len(out) > 10_000:
             yield send()
             out = []
@@ -161,19 +159,19 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
     yield send()
 
 
-def similar_documents(
-    docs: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL
-) -> DataFrame:
-    """One row for each document: its class, named by the class's smallest doc_id, and how many others it links to.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written once, each as ``doc`` with a ``row`` number of its own, as doc_ids may be null or repeated."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
-    ``n_links`` counts the other rows whose texts are similar enough to this
-    one's, equal texts included. Documents joined by a chain of links share a class.
-    """
+
+def _classified(rows: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL) -> DataFrame:
+    """The class of each of the numbered ``rows``, by a text of the class and by its smallest doc_id, and its links."""
     depth = prefix_length(similarity, trees, recall)
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = rows.select("row", F.col("doc.doc_id").cast("bigint").alias("doc_id"), F.col("doc.text").alias("text"))
     signed = settle(texts.mapInArrow(partial(_sign, trees=trees, depth=depth), SIGNATURES))
     distinct = signed.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"),
+        F.min("row").alias("row"),
         F.count("*").alias("copies"),
         F.any_value("n_words").alias("n_words"),
         F.any_value("branches").alias("branches"),
@@ -193,9 +191,9 @@ def similar_documents(
             "branch", "tree", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"), "side"
         )).alias("cells"))
     )
-    wanted = distinct.join(cells, "node").select(F.col("doc_id").alias("wanted_id"), "node", "copies", "branches", "cells")
+    wanted = distinct.join(cells, "node").select("row", "node", "copies", "branches", "cells")
     compared = (
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+        texts.select("row", "text").join(wanted, "row")
         .select(F.inline("cells"), "node", "copies", "branches", "text")
         .repartition("branch", "first", "second")
         .sortWithinPartitions("branch", "first", "second")
@@ -205,26 +203,37 @@ def similar_documents(
     groups = connected_components(found.select("node", "hub"))
     named = groups.join(distinct.select("node", "doc_id"), "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    classes = groups.join(names, "component").select("node", "class_id")
+    classes = groups.join(names, "component").select("node", "component", "class_id")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     by_text = (
         distinct.select("node", F.col("doc_id").alias("own_id"), "copies").join(classes, "node", "left").join(links, "node", "left")
     )
-    return signed.select("doc_id", "node").join(by_text, "node").select(
+    return signed.select("row", "doc_id", "node").join(by_text, "node").select(
+        "row",
         "doc_id",
+        F.coalesce("component", "node").alias("class"),
         F.coalesce("class_id", "own_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
 
 
-def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller doc_id.
+def similar_documents(
+    docs: DataFrame, similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL
+) -> DataFrame:
+    """One row for each document: its class, named by the class's smallest doc_id, and how many others it links to.
 
-    Rows that repeat the same doc_id stay together, and rows without one stay.
+    ``n_links`` counts the other rows whose texts are similar enough to this
+    one's, equal texts included. Documents joined by a chain of links share a class.
     """
-    classes = similar_documents(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return _classified(_numbered(docs.select("doc_id", "text")), similarity, trees, recall).select("doc_id", "class_id", "n_links")
+
+
+def first_of_each_class(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each class of similar documents: that of the smallest doc_id; rows without one come last."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _classified(rows).groupBy("class").agg(F.min(order).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

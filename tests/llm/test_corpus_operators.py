@@ -80,6 +80,13 @@ def test_similar_documents(docs, texts):
     assert all(found[a].class_id == found[b].class_id <= a for a, b in links)
 
 
+def test_one_row_stays_of_each_class_whatever_the_ids(spark):
+    one, two, three = (prose(700 + i, 60) for i in range(3))
+    rows = [(None, one), (None, one), (None, one + " end"), (5, two), (5, two), (5, three), (1, two + " end")]
+    kept = jaccard_join.first_of_each_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in kept) == sorted([(0, one[:20]), (1, two[:20]), (5, three[:20])])
+
+
 def test_large_branches_are_dealt_in_blocks(docs, monkeypatch):
     whole = sorted(map(tuple, jaccard_join.similar_documents(docs).collect()))
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 2)
