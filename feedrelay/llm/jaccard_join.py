@@ -1,10 +1,9 @@
 """All documents whose five-word shingles agree by a Jaccard similarity of 0.8 or more.
 
 Equal texts are first gathered into one representative. Each representative
-gets a MinHash signature, cut into the keys of an LSH forest: one trie for each
-tree, whose branches are matched by the longest prefix that still finds the
-wanted share of similar pairs. The documents below a branch are then compared
-exactly, by their whole shingle sets. Large branches are dealt in blocks, so no
+gets a MinHash signature, cut into bands of equal length, the longest that still
+finds the wanted share of similar pairs. The documents that agree in a band (a
+branch) are then compared exactly, by their whole shingle sets. Large branches are dealt in blocks, so no
 task sees more than two blocks, and tasks return counts and group members, never
 pairs.
 
@@ -39,10 +38,10 @@ BLOCK_TEXTS, BLOCK_WORDS = 512, 400_000
 
 
 def prefix_length(similarity: float, trees: int = TREES, recall: float = RECALL) -> int:
-    """Levels of a trie to match, from the whole prefix upwards until ``recall`` of the pairs is expected.
+    """Minima in a band, the most of up to ``MAX_DEPTH`` with which ``recall`` of the pairs is expected.
 
-    Two texts agree in a level with a chance equal to their similarity, and
-    are found if they agree in all matched levels of any tree.
+    Two texts agree in a minimum with a chance equal to their similarity, and
+    are found if they agree in all minima of any band.
     """
     for depth in range(MAX_DEPTH, 1, -1):
         if 1 - (1 - similarity**depth) ** trees >= recall:
