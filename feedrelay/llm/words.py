@@ -40,6 +40,14 @@ def plain_words(text: str | None) -> list[str]:
     return text.split()
 
 
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+
+
+def lowered_words(text: bytes | None) -> list[str]:
+    """The runs between white space of a UTF-8 text, A-Z in lower case; each character stands for one byte."""
+    return b" ".join(text.translate(_LOWER).split()).decode("latin-1").split(" ") if text and not text.isspace() else []
+
+
 def run_hashes(words: list[str], length: int) -> np.ndarray:
     """A 64-bit hash for each run of ``length`` words; one for all words if there are fewer.
 
