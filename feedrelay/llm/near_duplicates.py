@@ -42,8 +42,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 0.8
 #: Codes of a signature, its chunks, and the differing codes that a chunk may have.
 CODES, CHUNKS, ERRORS = 64, 14, 1
-#: Members held in memory at once, and members read past them in one task, at most on average.
-HELD, PASSED = 64, 1024
+#: Shingles of the members held in memory at once, and members read past them in one task, at most on average.
+HELD, PASSED = 500_000, 2048
 
 _FACTORS = np.random.default_rng(13).integers(0, 1 << 63, CODES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -112,7 +112,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 
     The rows of a cell follow each other, held members first.
     """
-    cell, held, groups, whole = None, [], np.empty(0), None
+    cell, held, groups, whole, owners = None, [], None, None, None
     for batch in batches:
         links = []
         for *place, passes, node, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -122,12 +122,15 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
             if not passes:
                 held.append((node, found))
                 continue
-            if whole is None:
-                sizes = np.array([len(s) for _, s in held])
-                starts, whole = np.cumsum(sizes) - sizes, np.concatenate([s for _, s in held])
-                groups = np.arange(len(held))
-            at = np.searchsorted(found, whole)
-            common = np.add.reduceat(found[np.minimum(at, len(found) - 1)] == whole, starts, dtype=np.int64)
+            if whole is None:  # all held shingles in order, and whose they are
+                sizes, groups = np.array([len(s) for _, s in held]), np.arange(len(held))
+                whole = np.concatenate([s for _, s in held])
+                order = np.argsort(whole, kind="stable")
+                whole, owners = whole[order], np.repeat(groups, sizes)[order]
+            first, last = np.searchsorted(whole, found), np.searchsorted(whole, found, side="right")
+            hits = last - first
+            at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
+            common = np.bincount(owners[at], minlength=len(held))
             linked = np.flatnonzero(common >= similarity * (sizes + len(found) - common) - 1e-9)
             linked = [i for i in linked if held[i][0] != node]
             for i in linked[:1]:
@@ -153,7 +156,7 @@ def _linked(cells: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _part(size: str, most: int):
-    """The part of a group of ``size`` members to which a node belongs, and all of its parts' numbers."""
+    """The part of a group to which a node belongs, and all its parts' numbers, of about ``most`` each."""
     parts = F.ceil(F.col(size) / most).cast("int")
     return F.pmod(F.xxhash64("node"), parts).cast("int"), F.sequence(F.lit(0), parts - 1)
 
@@ -168,12 +171,14 @@ def _hub_cells(members: DataFrame) -> DataFrame:
     return passing.unionByName(hubs)
 
 
-def _rest_cells(members: DataFrame, components: DataFrame) -> DataFrame:
+def _rest_cells(members: DataFrame, components: DataFrame, sizes: DataFrame) -> DataFrame:
     """Cells in which all members of a group but its hub pass those outside the group's largest component."""
     named = members.where("node != hub").join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    parts = named.groupBy("key", "component").agg(F.count("*").alias("size"))
-    groups = parts.groupBy("key").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("all"), F.count("*").alias("parts"))
-    groups = groups.where("parts > 1").select("key", "all", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("rest"))
+    parts = named.join(sizes, "node").groupBy("key", "component").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("texts"))
+    groups = parts.groupBy("key").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"), F.sum("texts").alias("all"), F.count("*").alias("parts")
+    )
+    groups = groups.where("parts > 1").select("key", "all", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.size")).alias("rest"))
     split = named.join(groups, "key")
     held_part, held_parts = _part("rest", HELD)
     passing_part, passing_parts = _part("all", PASSED)
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = settle(numbered.mapInArrow(_sign, SIGNED))
     sets = settle(
         signed.where("shingle_set is not null").groupBy("shingle_set").agg(
-            F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.any_value("codes").alias("codes")
+            F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.any_value("codes").alias("codes"), F.any_value("n_shingles").alias("n_shingles")
         )
     )
     filed = sets.select("node", "codes").mapInArrow(_file, "node bigint, key bigint")
@@ -208,7 +213,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = settle(filed.join(groups.select("key", "hub"), "key"))
 
     links = _linked(_hub_cells(members), numbered, similarity)
-    rest = _linked(_rest_cells(members, connected_components(links)), numbered, similarity)
+    rest = _linked(_rest_cells(members, connected_components(links), sets.select("node", "n_shingles")), numbered, similarity)
     components = connected_components(links.unionByName(rest))
 
     placed = sets.select("shingle_set", "node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -53,7 +53,7 @@ def expected(rows: list[tuple]) -> set:
 
 
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near, "HELD", 3)  # several parts in a small group
+    monkeypatch.setattr(near, "HELD", 300)  # several parts in a small group
     monkeypatch.setattr(near, "PASSED", 7)
     rows = list(enumerate(make_texts()))
     random.Random(1).shuffle(rows)
