@@ -101,7 +101,7 @@ def _error_rows(rows: DataFrame, key, stage, description, settings: Settings) ->
 
 
 def error_cards(
-    scheduled: DataFrame,
+    scheduled: DataFrame | None,
     decided: DataFrame,
     override_rows: DataFrame | None,
     polls: DataFrame | None,
@@ -113,22 +113,12 @@ def error_cards(
     manual and override errors are cards here, scheduled lookup errors come
     from scheduled); override_rows: duplicate_override rows; polls: raw polls.
     """
-    sched = scheduled.filter(F.col("outcome") == "error").withColumn("ts", F.col("snapshot_ts"))
-    sched_text = F.when(
-        F.col("stage") == "decode",
-        F.concat(F.lit("error decoding ranking of feed "), F.col("feed_id"), F.lit(" at "),
-                 utc_format(F.col("snapshot_ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS")),
-    ).otherwise(
-        F.concat(F.lit("error looking up story (id="), F.col("item_id").cast("string"),
-                 F.lit(") on the front page of feed "), F.col("feed_id"))
-    )
-    a = _error_rows(sched, hour_key(F.col("feed_id"), F.col("hour_start")), F.col("stage"), sched_text, settings)
+    parts = [] if scheduled is None else [_scheduled_errors(scheduled, settings)]
     req = decided.filter((F.col("outcome") == "error") & (F.col("origin") != "scheduled"))
     req_text = F.concat(
         F.lit("error looking up story (id="), F.col("item_id").cast("string"), F.lit(") for "), F.col("request_id")
     )
-    b = _error_rows(req, F.col("request_id"), F.lit("lookup"), req_text, settings)
-    parts = [a, b]
+    parts.append(_error_rows(req, F.col("request_id"), F.lit("lookup"), req_text, settings))
     if override_rows is not None:
         parts.append(_message_errors(override_rows, settings))
     if polls is not None:
@@ -141,6 +131,19 @@ def error_cards(
     return out
 
 
+def _scheduled_errors(scheduled: DataFrame, settings: Settings) -> DataFrame:
+    sched = scheduled.filter(F.col("outcome") == "error").withColumn("ts", F.col("snapshot_ts"))
+    sched_text = F.when(
+        F.col("stage") == "decode",
+        F.concat(F.lit("error decoding ranking of feed "), F.col("feed_id"), F.lit(" at "),
+                 utc_format(F.col("snapshot_ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS")),
+    ).otherwise(
+        F.concat(F.lit("error looking up story (id="), F.col("item_id").cast("string"),
+                 F.lit(") on the front page of feed "), F.col("feed_id"))
+    )
+    return _error_rows(sched, hour_key(F.col("feed_id"), F.col("hour_start")), F.col("stage"), sched_text, settings)
+
+
 def _message_errors(override_rows: DataFrame, settings: Settings) -> DataFrame:
     msg = override_rows.filter(F.col("stage") == "message")
     msg_text = F.concat(
@@ -170,6 +173,11 @@ def alert_cards(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def keyed_alerts(cards: DataFrame) -> DataFrame:
+    """``alert_cards`` rows as the outbox keeps them, by '<kind>:<poll_id>'."""
+    return cards.select(F.concat("kind", F.lit(":"), F.col("poll_id").cast("string")).alias("event_key"), "kind", "ts", *CARD_COLUMNS)
+
+
 OUTBOX_COLUMNS = ["event_key", "kind", "ts"] + CARD_COLUMNS
 
 

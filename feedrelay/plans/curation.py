@@ -67,7 +67,7 @@ def lookup_versions(
         version_ts="fetched_ts",
         key="item_id",
         version_order=VERSION_ORDER,
-        version_payload=VERSION_PAYLOAD,
+        version_payload=["created_s"],
         bucket_seconds=settings.bucket_seconds,
     )
 

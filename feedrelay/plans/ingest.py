@@ -9,7 +9,7 @@ from feedrelay.config import DEFAULTS, Settings
 from feedrelay.functions.links import item_ref
 from feedrelay.functions.times import time_bucket
 from feedrelay.operators.prefix import Running, running
-from feedrelay.sources.schemas import STORY_VERSION_COLUMNS
+from feedrelay.sources.schemas import LOOKUP_COLUMNS, STORY_VERSION_COLUMNS
 from feedrelay.sources.snapshots import one_body_per_snapshot, with_decoded_body
 from feedrelay.sources.stories import with_decoded_story
 
@@ -35,28 +35,28 @@ def snapshot_ingest(feed_snapshots: DataFrame) -> DataFrame:
     return explode_ranking(decoded_snapshots(feed_snapshots))
 
 
-def snapshot_quarantine(feed_snapshots: DataFrame) -> DataFrame:
-    """Rankings whose chosen body does not decode, with the reason."""
-    return decoded_snapshots(feed_snapshots).filter(~F.col("valid")).select(
-        "feed_id", "snapshot_ts", "body", "reason"
-    )
-
-
 def decoded_fetches(story_fetches: DataFrame) -> DataFrame:
     """Every fetch row with its decoded story columns, ``valid`` and ``reason``."""
     return with_decoded_story(story_fetches)
 
 
 def story_versions(story_fetches: DataFrame) -> DataFrame:
-    """Valid decoded story versions, identical versions once."""
-    return decoded_fetches(story_fetches).filter("valid").select(*STORY_VERSION_COLUMNS).distinct()
+    """Valid decoded story versions, identical versions once.
+
+    Rows are dealt out before decoding, the costliest step, so that it doesn't
+    depend on the files' layout; finding identical versions then needs no other shuffle.
+    """
+    dealt = story_fetches.repartition("item_id", "fetched_ts")
+    return decoded_fetches(dealt).filter("valid").select(*STORY_VERSION_COLUMNS).distinct()
 
 
-def story_quarantine(story_fetches: DataFrame) -> DataFrame:
-    """Fetches that the source decoder would reject, with the reason."""
-    return decoded_fetches(story_fetches).filter(~F.col("valid")).select(
-        "item_id", "fetched_ts", "body", "reason"
-    )
+def versions_to_look_up(story_fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The valid versions of the stories whose item_id is in ``wanted``, repeats included.
+
+    Only their bodies are decoded, and only the columns that lookups use are kept.
+    """
+    fetches = story_fetches.join(wanted.select("item_id").distinct(), "item_id", "left_semi")
+    return decoded_fetches(fetches.repartition("item_id", "fetched_ts")).filter("valid").select(*LOOKUP_COLUMNS)
 
 
 def flatten_messages(chat_messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

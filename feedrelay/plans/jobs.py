@@ -1,8 +1,10 @@
 """Every job as a function of (spark, dataset folder) returning a DataFrame.
 
 The folder holds the raw tables as ``<name>.parquet``. Jobs that publish also
-add to the post ledger, comments and outbox below their ``output`` folder; a run
-without one writes to a new folder of the session.
+add to the post ledger, comments and outbox below their ``output`` folder, and
+jobs that decode write their tables and the quarantine there. Without one they use a
+folder of the session that belongs to the job and its input. ``feedrelay.sinks.commits``
+reads these tables.
 """
 
 from __future__ import annotations
@@ -17,8 +19,12 @@ from feedrelay.functions.age import relative_age as age_words
 from feedrelay.functions.times import epoch_seconds
 from feedrelay.plans import alerts, cards, curation, ingest, publishing, reports, views
 from feedrelay.plans.service import Service
-from feedrelay.sinks.materialize import new_folder
-from feedrelay.sinks.outputs import COMMENTS, LEDGER, OUTBOX, add_rows
+from feedrelay.plans.quarantine import merge_quarantine, quarantined, snapshot_copies, story_fetch_copies
+from feedrelay.sinks.commits import TableSet, without_known
+from feedrelay.sinks.materialize import materialize
+from feedrelay.sinks.outputs import COMMENTS, LEDGER, OUTBOX, output_folder, service_tables
+from feedrelay.sinks.story_store import StoryStore
+from feedrelay.sources.schemas import STORY_VERSION_COLUMNS
 from feedrelay.sources.tables import Tables
 
 # Default instant of the as-of reports: 2026-03-16 00:00:00 UTC.
@@ -34,17 +40,41 @@ def _single_read(spark: SparkSession, sf_dir: str) -> Service:
     return _svc(spark, sf_dir, materialized=False)
 
 
+def _output(spark: SparkSession, job: str, sf_dir: str, output: str | None) -> TableSet:
+    return service_tables(spark, output or output_folder(spark, job, sf_dir))
+
+
 def _instant(value: dt.datetime):
     return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
 
 
 # Ingest ---------------------------------------------------------------------
-def snapshot_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _svc(spark, sf_dir).ranked
+def snapshot_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    svc, out = _svc(spark, sf_dir), _output(spark, "snapshot_ingest", sf_dir, output)
+    invalid = quarantined(snapshot_copies(svc.feed_snapshots))
+    out.replace({"ranked": svc.ranked, "quarantine": merge_quarantine(out.read("quarantine"), invalid)})
+    return out.read("ranked")
+
+
+def story_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    return _write_versions(spark, sf_dir, "story_ingest", output, lambda versions: versions)
+
 
+def _write_versions(spark: SparkSession, sf_dir: str, job: str, output: str | None, change) -> DataFrame:
+    """Write what ``change`` makes of the valid story versions, and the invalid fetches to the quarantine."""
+    out = _output(spark, job, sf_dir, output)
+    copies = materialize(story_fetch_copies(_svc(spark, sf_dir).story_fetches), "decoded_fetches")
+    versions = change(copies.where("valid").select(*STORY_VERSION_COLUMNS).distinct())
+    out.replace({"story_versions": versions, "quarantine": merge_quarantine(out.read("quarantine"), quarantined(copies))})
+    return out.read("story_versions")
 
-def story_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _single_read(spark, sf_dir).versions
+
+def body_quarantine(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Every landed ranking and story fetch that doesn't decode, with its body, copies and reason."""
+    svc, out = _svc(spark, sf_dir), _output(spark, "body_quarantine", sf_dir, output)
+    invalid = quarantined(snapshot_copies(svc.feed_snapshots)).unionByName(quarantined(story_fetch_copies(svc.story_fetches)))
+    out.replace({"quarantine": merge_quarantine(out.read("quarantine"), invalid)})
+    return out.read("quarantine")
 
 
 def chat_message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,17 +98,19 @@ def extract_item_refs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Stories ----------------------------------------------------------------------
-def story_current(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.story_current(_single_read(spark, sf_dir).versions)
+def story_current(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The latest version of every story, from a store into which the archive is merged."""
+    store = StoryStore(spark, output or output_folder(spark, "story_current", sf_dir))
+    store.merge(_svc(spark, sf_dir).story_fetches)
+    return store.current().select(*reports.CURRENT_COLUMNS)
 
 
 def stories_as_of(spark: SparkSession, sf_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return reports.stories_as_of(_single_read(spark, sf_dir).versions, _instant(t))
 
 
-def story_fetch_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    svc = _svc(spark, sf_dir)
-    return reports.story_fetch_compaction(svc.versions, svc.settings)
+def story_fetch_compaction(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    return _write_versions(spark, sf_dir, "story_fetch_compaction", output, reports.story_fetch_compaction)
 
 
 def story_title_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,7 +179,7 @@ def scheduled_curation(spark: SparkSession, sf_dir: str, output: str | None = No
     svc = _svc(spark, sf_dir)
     rows = views.scheduled_curation(svc)
     errors = cards.error_cards(rows, svc.decided_scheduled, None, None, svc.settings)
-    _write_posts(svc, svc.decided_scheduled, errors, output)
+    _write_posts(svc, svc.decided_scheduled, errors, _output(spark, "scheduled_curation", sf_dir, output))
     return rows
 
 
@@ -185,13 +217,17 @@ def request_union(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def on_demand_posting(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    errors = cards.error_cards(views.scheduled_curation(svc).limit(0), svc.decided_manual, None, None, svc.settings)
-    _write_posts(svc, svc.decided_manual, errors, output)
+    errors = cards.error_cards(None, svc.decided_manual, None, None, svc.settings)
+    _write_posts(svc, svc.decided_manual, errors, _output(spark, "on_demand_posting", sf_dir, output))
     return views.on_demand_posting(svc)
 
 
-def duplicate_override(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return views.duplicate_override(_svc(spark, sf_dir)).select(*views.DUPLICATE_OVERRIDE_COLUMNS)
+def duplicate_override(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    rows = views.duplicate_override(svc)
+    errors = cards.error_cards(None, svc.decided_overrides, rows, None, svc.settings)
+    _write_posts(svc, svc.decided_overrides, errors, _output(spark, "duplicate_override", sf_dir, output))
+    return rows.select(*views.DUPLICATE_OVERRIDE_COLUMNS)
 
 
 def override_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -203,20 +239,29 @@ def chat_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Publishing ----------------------------------------------------------------------
-def _write_posts(svc: Service, decided: DataFrame, errors: DataFrame, output: str | None) -> None:
-    """Add the posts, their comments, and the cards of all decisions to the tables below ``output``."""
-    output = output or new_folder(svc.posted_links.sparkSession, "published")
-    add_rows(publishing.new_ledger_rows(decided, svc.settings), output, LEDGER)
-    add_rows(cards.attribution_comments(decided, svc.settings), output, COMMENTS)
-    add_rows(views.outbox_of(decided, errors, svc), output, OUTBOX)
+def _write_posts(svc: Service, decided: DataFrame, errors: DataFrame, out: TableSet) -> None:
+    """Add the posts that the ledger doesn't hold, the comments, and the cards of all decisions, in one commit."""
+    posts = publishing.new_ledger_rows(decided, svc.settings)
+    out.add({
+        LEDGER: without_known(posts, svc.posted_links, "request_id"),
+        COMMENTS: cards.attribution_comments(decided, svc.settings),
+        OUTBOX: views.outbox_of(decided, errors, svc),
+    })
 
 
 def publish_all_origins(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    _write_posts(svc, svc.decided_all, views.error_cards(svc), output)
+    _write_posts(svc, svc.decided_all, views.error_cards(svc, with_polls=False), _output(spark, "publish_all_origins", sf_dir, output))
     return publishing.publish_rows(svc.decided_all)
 
 
+def service_run_reconciliation(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Publish all origins' requests, then hold each request against what the written tables say about it."""
+    out = _output(spark, "service_run_reconciliation", sf_dir, output)
+    requests = publish_all_origins(spark, sf_dir, out.folder)
+    return reports.service_run_reconciliation(requests, _svc(spark, sf_dir).posted_links, *map(out.read, (LEDGER, COMMENTS, OUTBOX)))
+
+
 def outcome_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _svc(spark, sf_dir).decided_all.select(
         "request_id", "ts", "skip_dupes", "url", "outcome", "ledger_matches", "earlier_posts"
@@ -238,9 +283,10 @@ def drop_published(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
+    out = _output(spark, "ledger_upsert", sf_dir, output)
     additions = publishing.new_ledger_rows(svc.decided_all, svc.settings)
-    written = add_rows(additions, output or new_folder(spark, "ledger"), LEDGER)
-    return publishing.ledger_upsert(svc.posted_links, written)
+    out.replace({LEDGER: publishing.ledger_upsert(svc.posted_links, additions)})
+    return out.read(LEDGER)
 
 
 def duplicate_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -267,8 +313,9 @@ def posted_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attribution_comments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    comments = cards.attribution_comments(svc.decided_all, svc.settings)
-    return add_rows(comments, output or new_folder(spark, "comments"), COMMENTS)
+    out = _output(spark, "attribution_comments", sf_dir, output)
+    out.add({COMMENTS: cards.attribution_comments(svc.decided_all, svc.settings)})
+    return out.read(COMMENTS)
 
 
 def error_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -276,7 +323,9 @@ def error_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def outbox_build(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    return add_rows(views.outbox_build(_svc(spark, sf_dir)), output or new_folder(spark, "outbox"), OUTBOX)
+    out = _output(spark, "outbox_build", sf_dir, output)
+    out.add({OUTBOX: views.outbox_build(_svc(spark, sf_dir))})
+    return out.read(OUTBOX)
 
 
 def lookup_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -324,9 +373,11 @@ def rising_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.rising_edges(svc.status_polls, svc.settings)
 
 
-def notification_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def notification_alerts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     svc = _svc(spark, sf_dir)
-    return cards.alert_cards(alerts.rising_edges(svc.status_polls, svc.settings), svc.settings).drop("fields")
+    rows = materialize(cards.alert_cards(alerts.rising_edges(svc.status_polls, svc.settings), svc.settings), "alert_cards")
+    _output(spark, "notification_alerts", sf_dir, output).add({OUTBOX: cards.keyed_alerts(rows)})
+    return rows.drop("fields")
 
 
 def notification_flag_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from feedrelay.plans.curation import VERSION_ORDER, VERSION_PAYLOAD, lookup_vers
 from feedrelay.plans.ingest import seconds_between
 from feedrelay.sources.evaluate import with_evaluated
 from feedrelay.sources.snapshots import snapshot_body_check
-from feedrelay.sources.stories import parse_story_body, story_body_check
+from feedrelay.sources.stories import with_decoded_story
 
 CURRENT_COLUMNS = [
     "item_id", "fetched_ts", "first_fetched_ts", "n_versions", "author", "created_s",
@@ -276,7 +276,7 @@ def ingest_quarantine_summary(feed_snapshots: DataFrame, story_fetches: DataFram
         feed_snapshots.select("feed_id", "snapshot_ts", "body"), "feed_snapshots", "snapshot_ts", _snapshot_valid
     )
     b = _counts_with_validity(
-        story_fetches.select("item_id", "fetched_ts", "body"), "story_fetches", "fetched_ts", _story_valid
+        story_fetches.select("item_id", "fetched_ts", "body"), "story_fetches", "fetched_ts", with_decoded_story
     )
     return a.unionByName(b)
 
@@ -287,12 +287,6 @@ def _snapshot_valid(df: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", valid).drop("_v")
 
 
-def _story_valid(df: DataFrame) -> DataFrame:
-    parsed = with_evaluated(df, "_s", parse_story_body(F.col("body")))
-    checked = story_body_check(F.col("body"), F.col("_s"), F.col("item_id"))
-    return parsed.withColumn("valid", checked["valid"]).drop("_s")
-
-
 def _counts_with_validity(rows: DataFrame, source: str, ts_col: str, decode) -> DataFrame:
     copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     checked = decode(copies).withColumn("day", utc_day(F.col(ts_col)))
@@ -398,8 +392,6 @@ def lookup_failure_report(
     so the next valid version after it is simply the story's first valid
     fetch; one grouped pass over the decoded archive answers all three cases.
     """
-    from feedrelay.sources.stories import with_decoded_story
-
     fetch_stats = with_decoded_story(story_fetches.select("item_id", "fetched_ts", "body")).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(F.when(F.col("valid"), F.col("fetched_ts"))).alias("first_valid_ts"),
@@ -429,3 +421,30 @@ def _micro_text(ts):
     from feedrelay.functions.times import utc_format
 
     return utc_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def service_run_reconciliation(requests: DataFrame, held: DataFrame, ledger: DataFrame, comments: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Per request, the posts, comments and cards found in the written tables, and whether they are as its outcome asks.
+
+    held: the ledger before the run. A request that it knows gets no second post.
+    """
+    known = held.where(F.col("request_id").isNotNull()).select("request_id").distinct().withColumn("known", F.lit(True))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("request_id").agg(F.count("*").alias(name))
+
+    kinds = {"posted": "n_posted_cards", "duplicate": "n_reports", "error": "n_error_cards"}
+    split = outbox.select(F.substring_index("event_key", ":", 1).alias("kind"), F.expr("substring(event_key, instr(event_key, ':') + 1)").alias("request_id"))
+    cards = split.groupBy("request_id").agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for kind, name in kinds.items()])
+    new_posts = ledger.join(known, "request_id", "left_anti")
+    rows = requests.select("request_id", "origin", "outcome").join(known, "request_id", "left")
+    for found in (counted(new_posts, "n_posts"), counted(comments, "n_comments"), cards):
+        rows = rows.join(found, "request_id", "left")
+    names = ["n_posts", "n_comments", *kinds.values()]
+    posted, reported = F.col("outcome") == "posted", (F.col("outcome") == "duplicate") & (F.col("origin") == "manual")
+    wanted = [posted & F.col("known").isNull(), posted, posted, reported, F.col("outcome") == "error"]
+    rows = rows.withColumns({name: F.coalesce(name, F.lit(0).cast("bigint")) for name in names})
+    ok = F.lit(True)
+    for name, one in zip(names, wanted):
+        ok = ok & (F.col(name) == one.cast("bigint"))
+    return rows.select("request_id", "origin", "outcome", *names, ok.alias("ok"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedrelay.config import DEFAULTS, Settings
 from feedrelay.plans import commands, curation, ingest, publishing
 from feedrelay.sinks.materialize import materialize
+from feedrelay.sinks.story_store import StoryStore
 from feedrelay.sources.tables import Tables
 
 _KIND = "_lookup_kind"
@@ -29,10 +30,12 @@ class Service:
     several downstream plans read each of them.
     """
 
-    def __init__(self, tables: Tables, settings: Settings = DEFAULTS, materialized: bool = True):
+    def __init__(self, tables: Tables, settings: Settings = DEFAULTS, materialized: bool = True, stories: StoryStore | None = None):
+        """``stories``: a store of the archive to look stories up in, instead of decoding their fetches."""
         self.tables = tables
         self.settings = settings
         self.materialized = materialized
+        self.stories = stories
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialized else df
@@ -67,6 +70,12 @@ class Service:
     def versions(self) -> DataFrame:
         return self._keep(ingest.story_versions(self.story_fetches), "story_versions")
 
+    def versions_for(self, lookups: DataFrame) -> DataFrame:
+        """The versions of the stories that ``lookups`` name, and no others."""
+        if self.stories is not None:
+            return self.stories.versions(lookups)
+        return ingest.versions_to_look_up(self.story_fetches, lookups)
+
     @cached_property
     def ranked(self) -> DataFrame:
         return ingest.snapshot_ingest(self.feed_snapshots)
@@ -95,7 +104,8 @@ class Service:
     @cached_property
     def front_looked_up(self) -> DataFrame:
         """Front pages looked up on their own (when chat requests are not needed)."""
-        looked = curation.lookup_versions(self.front_lookups, "snapshot_ts", self.versions, self.settings)
+        versions = self.versions_for(self.front_lookups)
+        looked = curation.lookup_versions(self.front_lookups, "snapshot_ts", versions, self.settings)
         return self._keep(looked, "front_looked_up")
 
     def _gate(self, looked: DataFrame) -> DataFrame:
@@ -131,7 +141,8 @@ class Service:
     @cached_property
     def chat_looked_up(self) -> DataFrame:
         """Chat requests looked up on their own (when front pages are not needed)."""
-        looked = publishing.look_up_requests(self.chat_requests, self.versions, self.settings)
+        versions = self.versions_for(self.chat_requests)
+        looked = publishing.look_up_requests(self.chat_requests, versions, self.settings)
         return self._keep(looked, "chat_looked_up")
 
     # All origins with one shared as-of pass ------------------------------------
@@ -140,7 +151,7 @@ class Service:
         front = self.front_lookups.withColumns({"_t": F.col("snapshot_ts"), _KIND: F.lit("front")})
         chat = self.chat_requests.withColumns({"_t": F.col("ts"), _KIND: F.lit("chat")})
         both = front.unionByName(chat, allowMissingColumns=True)
-        return self._keep(curation.lookup_versions(both, "_t", self.versions, self.settings), "looked_up")
+        return self._keep(curation.lookup_versions(both, "_t", self.versions_for(both), self.settings), "looked_up")
 
     @cached_property
     def front_shared(self) -> DataFrame:
@@ -178,6 +189,13 @@ class Service:
     def decided_scheduled(self) -> DataFrame:
         return self._keep(publishing.route(self.scheduled, self.posted_links, self.settings), "decided_scheduled")
 
+    @cached_property
+    def decided_overrides(self) -> DataFrame:
+        """Override requests on their own: each is posted, unless its story can't be looked up."""
+        reqs = commands.as_requests(self.overrides, "override", True)
+        looked = publishing.look_up_requests(reqs, self.versions_for(reqs), self.settings)
+        return self._keep(publishing.route(looked, self.posted_links, self.settings), "decided_overrides")
+
     @cached_property
     def decided_manual(self) -> DataFrame:
         manual = self.chat_looked_up.filter(F.col("origin") == "manual")

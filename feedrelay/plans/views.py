@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrelay.functions.ids import post_id
 from feedrelay.functions.links import item_ref
-from feedrelay.plans import cards, commands, publishing
+from feedrelay.plans import cards, publishing
 from feedrelay.plans.curation import curate_top_story_rows, curated
 from feedrelay.plans.service import Service
 
@@ -61,11 +61,7 @@ def duplicate_override(svc: Service, shared: bool = False) -> DataFrame:
         F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("title"),
         F.lit(None).cast("bigint").alias("post_id"), "user_id", "channel_id", "message_id",
     )
-    if shared:
-        looked = svc.chat_shared.filter(F.col("origin") == "override")
-    else:
-        reqs = commands.as_requests(svc.overrides, "override", True)
-        looked = publishing.look_up_requests(reqs, svc.versions, svc.settings)
+    looked = svc.chat_shared.filter(F.col("origin") == "override") if shared else svc.decided_overrides
     meta = targets.select("request_id", "reaction_id", "user_id", "channel_id", "message_id")
     forced = looked.join(meta, "request_id").select(
         "reaction_id", "request_id", "ts", "item_id",
@@ -108,9 +104,11 @@ def duplicate_report_roundtrip(svc: Service) -> DataFrame:
     )
 
 
-def error_cards(svc: Service) -> DataFrame:
+def error_cards(svc: Service, with_polls: bool = True) -> DataFrame:
+    """Error cards of rankings, requests and reactions, and of notification polls unless left out."""
     overrides = duplicate_override(svc, shared=True)
-    return cards.error_cards(scheduled_curation_shared(svc), svc.decided_all, overrides, svc.status_polls, svc.settings)
+    polls = svc.status_polls if with_polls else None
+    return cards.error_cards(scheduled_curation_shared(svc), svc.decided_all, overrides, polls, svc.settings)
 
 
 def scheduled_curation_shared(svc: Service) -> DataFrame:

@@ -26,9 +26,15 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, target = file_system(spark, path)
+    return files.exists(target)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -42,8 +48,8 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``new_folder`` of this process named; refuse any other path."""
     if path not in _made:
         raise ValueError(f"not a folder of this run: {path}")
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    files, target = file_system(spark, path)
+    files.delete(target, True)
     _made.discard(path)
 
 

@@ -1,23 +1,26 @@
 """Tables that the service writes: post ledger, comments and outbox.
 
 Each table has a key. Writing adds the rows whose key it doesn't hold yet, so a
-rerun or replay with the same decisions adds nothing.
+rerun or replay with the same decisions adds nothing. All three change in one commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
 
-from feedrelay.sinks.materialize import folder_exists
+from pyspark.sql import SparkSession
+
+from feedrelay.sinks.commits import TableSet
+from feedrelay.sinks.materialize import scratch_root
 
 LEDGER, COMMENTS, OUTBOX = "posted_links", "comments", "outbox"
-KEYS = {LEDGER: "request_id", COMMENTS: "post_id", OUTBOX: "event_key"}
+KEYS = {LEDGER: "request_id", COMMENTS: "request_id", OUTBOX: "event_key"}
+
+
+def service_tables(spark: SparkSession, folder: str) -> TableSet:
+    return TableSet(spark, folder, KEYS)
 
 
-def add_rows(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    """Add ``rows`` to ``table`` below ``folder`` and return the table."""
-    spark, path, key = rows.sparkSession, f"{folder}/{table}", KEYS[table]
-    if folder_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti").select(rows.columns)
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` writes without a folder of its own: the same one for each run of a session over ``source``."""
+    return f"{scratch_root(spark).rstrip('/')}/outputs/{job}-{hashlib.md5(source.encode()).hexdigest()}"

@@ -99,6 +99,11 @@ RAW = {
 }
 
 # Decoded story version, as the story jobs return it.
+STORY_VERSION_TYPES = (
+    "item_id bigint, fetched_ts timestamp, author string, created_s bigint, n_comments bigint, "
+    "kids array<bigint>, score bigint, title string, url string, type string"
+)
+LOOKUP_COLUMNS = ["item_id", "fetched_ts", "author", "created_s", "n_comments", "score", "title", "url"]
 STORY_VERSION_COLUMNS = [
     "item_id",
     "fetched_ts",

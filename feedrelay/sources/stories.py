@@ -3,9 +3,12 @@
 The decoder follows the source client's rules: keys match the nine record
 fields ignoring ASCII case, unknown keys are ignored, the last of repeated keys
 wins, a missing key or JSON null leaves 0, '' or an empty list, and any value
-of the wrong JSON type rejects the whole body. Decoding stays on the JVM: the
-body is parsed once by ``from_json`` into one variant per field, and each
-variant's JSON type is checked with ``schema_of_variant``.
+of the wrong JSON type rejects the whole body. Decoding stays on the JVM.
+
+Almost all bodies are written plainly: lower-case keys, strings without escapes,
+whole numbers. One pattern recognises them, and ``from_json`` reads them straight into typed
+columns. Only the others are parsed into one variant per field, of
+which each JSON type is checked.
 """
 
 from __future__ import annotations
@@ -28,6 +31,18 @@ _KEY_ALTERNATION = "|".join(FIELDS)
 _FOLDED_KEY = '"(?=[^"]*[A-Z])(?i:' + _KEY_ALTERNATION + r')"\s*:'
 
 
+_TEXT = '"[^"\\\\\\x00-\\x1f]*+"'
+_OTHER_KEY = '"(?!(?i:' + _KEY_ALTERNATION + ')")[A-Za-z0-9_]++"'
+#: A body that is one object of rightly typed values. It repeats nothing without bounds but single characters, as deep
+#: repetition would overflow the matcher's stack.
+_PLAIN_MEMBER = (
+    r'[ \t\n\r]*+(?:"(?:by|title|type|url)"[ \t\n\r]*+:[ \t\n\r]*+' + _TEXT + r'|"(?:descendants|id|score|time)"[ \t\n\r]*+:[ \t\n\r]*+-?+[0-9]{1,18}+'
+    r'|"kids"[ \t\n\r]*+:[ \t\n\r]*+\[[0-9,]*+\]|' + _OTHER_KEY + r"[ \t\n\r]*+:[ \t\n\r]*+(?:" + _TEXT + r"|true|false|[0-9]{1,18}+))[ \t\n\r]*+"
+)
+_PLAIN_BODY = r"^[ \t\n\r]*+\{" + _PLAIN_MEMBER + "(?:," + _PLAIN_MEMBER + r"){0,30}+\}[ \t\n\r]*+$"
+_PLAIN_SCHEMA = "by string, descendants bigint, id bigint, kids array<bigint>, score bigint, time bigint, title string, type string, url string"
+
+
 def _fold_keys(body: Column) -> Column:
     """Rewrite record keys to lower case so that exact-name parsing matches them."""
     folded = reduce(
@@ -38,71 +53,63 @@ def _fold_keys(body: Column) -> Column:
     return F.when(body.rlike(_FOLDED_KEY), folded).otherwise(body)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def parse_story_body(body: Column) -> Column:
     """The body parsed into one variant per record field; null unless it is a single JSON object.
 
     A parser stops after the first value and would miss text after it. In an
-    array of the body and an empty object, such text breaks or changes the array.
+    array of the body and an object that holds the body's hash, such text breaks the array
+    or puts something else second.
     """
-    listed = F.from_json(F.concat(F.lit("["), _fold_keys(body), F.lit(",{}]")), _SCHEMA, _OPTIONS)
-    return F.when(F.size(listed) == 2, F.get(listed, 0))
+    seal = F.concat(F.lit(',{"by":"'), F.md5(body), F.lit('"}]'))
+    listed = F.from_json(F.concat(F.lit("["), _fold_keys(body), seal), _SCHEMA, _OPTIONS)
+    sealed = (F.size(listed) == 2) & (F.try_variant_get(F.get(listed, 1)["by"], "$", "string") == F.md5(body))
+    return F.when(sealed, F.get(listed, 0))
+
 
+def _record(valid: Column, values: dict[str, Column]) -> Column:
+    """The decoded columns in one struct, with defaults for missing values."""
+    zero, empty = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+    defaults = {f: zero for f in INT_FIELDS} | {f: F.lit("") for f in STRING_FIELDS} | {"kids": empty}
+    return F.struct(valid.alias("typed"), *[F.coalesce(values[f], defaults[f]).alias(f) for f in FIELDS])
 
-def story_body_check(body: Column, s: Column, item_id: Column) -> dict[str, Column]:
-    """Decoded columns plus ``valid`` and ``reason`` from a body and its parse ``s``."""
-    kinds = {f: _kind(s[f]) for f in FIELDS}
+
+def _checked_record(s: Column) -> Column:
+    """The record from the variants of ``parse_story_body``; ``typed`` tells whether all have the right JSON types."""
 
     def ok(f: str, allowed: list[str]) -> Column:
-        return kinds[f].isNull() | kinds[f].isin(*allowed)
+        kind = F.schema_of_variant(s[f])
+        return kind.isNull() | kind.isin(*allowed)
 
     kids = F.try_variant_get(s["kids"], "$", "array<bigint>")
-    ints_ok = reduce(lambda a, b: a & b, [ok(f, ["BIGINT", "VOID"]) for f in INT_FIELDS])
-    strings_ok = reduce(lambda a, b: a & b, [ok(f, ["STRING", "VOID"]) for f in STRING_FIELDS])
-    kids_ok = ok("kids", ["ARRAY<BIGINT>", "ARRAY<VOID>", "VOID"]) & ~F.coalesce(
-        F.exists(kids, lambda x: x.isNull()), F.lit(False)
-    )
+    checks = [ok(f, ["BIGINT", "VOID"]) for f in INT_FIELDS] + [ok(f, ["STRING", "VOID"]) for f in STRING_FIELDS]
+    checks += [ok("kids", ["ARRAY<BIGINT>", "ARRAY<VOID>", "VOID"]), ~F.coalesce(F.exists(kids, lambda x: x.isNull()), F.lit(False))]
+    values = {f: F.try_variant_get(s[f], "$", "bigint") for f in INT_FIELDS} | {"kids": kids}
+    values |= {f: F.try_variant_get(s[f], "$", "string") for f in STRING_FIELDS}
+    return _record(reduce(lambda a, b: a & b, checks), values)
 
-    def int_value(f: str) -> Column:
-        return F.coalesce(F.try_variant_get(s[f], "$", "bigint"), F.lit(0).cast("bigint"))
 
-    def str_value(f: str) -> Column:
-        return F.coalesce(F.try_variant_get(s[f], "$", "string"), F.lit(""))
-
-    decoded_id = int_value("id")
+def with_decoded_story(fetches: DataFrame) -> DataFrame:
+    """Add the decoded story columns, ``valid`` and ``reason`` to each fetch row."""
+    body = F.col("body")
+    plain = F.when(body.rlike(_PLAIN_BODY), F.from_json(body, _PLAIN_SCHEMA, _OPTIONS))
+    read = with_evaluated(fetches, "_plain", plain)
+    # Numbers too large for their type leave a null; the checked parse then tells what is wrong.
+    whole = F.col("_plain.id").isNotNull() & (F.col("_plain.kids").isNotNull() | ~F.contains(body, F.lit('"kids"')))
+    read = with_evaluated(read, "_parsed", F.when(~F.coalesce(whole, F.lit(False)), parse_story_body(body)))
+    story = (
+        F.when(F.coalesce(whole, F.lit(False)), _record(F.lit(True), {f: F.col(f"_plain.{f}") for f in FIELDS}))
+        .when(F.col("_parsed").isNotNull(), _checked_record(F.col("_parsed")))
+    )
+    decoded = with_evaluated(read, "_story", story)
+    s = F.col("_story")
     reason = (
         F.when(body.isNull(), F.lit("null body"))
         .when(F.btrim(body, F.lit(" \t\n\r")) == "", F.lit("empty body"))
         .when(s.isNull(), F.lit("not a JSON object"))
-        .when(~(ints_ok & strings_ok & kids_ok), F.lit("wrongly typed field"))
-        .when(decoded_id == 0, F.lit("missing id"))
-        .when(decoded_id != item_id, F.lit("id differs from the requested id"))
+        .when(~s["typed"], F.lit("wrongly typed field"))
+        .when(s["id"] == 0, F.lit("missing id"))
+        .when(s["id"] != F.col("item_id"), F.lit("id differs from the requested id"))
     )
-    return {
-        "valid": reason.isNull(),
-        "reason": reason,
-        "author": str_value("by"),
-        "created_s": int_value("time"),
-        "n_comments": int_value("descendants"),
-        "kids": F.coalesce(kids, F.array().cast("array<bigint>")),
-        "score": int_value("score"),
-        "title": str_value("title"),
-        "url": str_value("url"),
-        "type": str_value("type"),
-    }
-
-
-def with_decoded_story(fetches: DataFrame) -> DataFrame:
-    """Add the decoded story columns, ``valid`` and ``reason`` to each fetch row."""
-    parsed = with_evaluated(fetches, "_parsed", parse_story_body(F.col("body")))
-    columns = story_body_check(F.col("body"), F.col("_parsed"), F.col("item_id"))
-    # The type checks behind ``reason`` are the costliest part of decoding;
-    # evaluated once here, ``valid`` then reads the result instead of
-    # repeating the checks.
-    reason = columns.pop("reason")
-    columns.pop("valid")
-    checked = with_evaluated(parsed, "reason", reason)
-    return checked.withColumns({"valid": F.col("reason").isNull(), **columns}).drop("_parsed")
+    columns = {"author": "by", "created_s": "time", "n_comments": "descendants", "kids": "kids", "score": "score", "title": "title", "url": "url", "type": "type"}
+    named = {"reason": reason, "valid": reason.isNull()} | {name: s[field] for name, field in columns.items()}
+    return decoded.withColumns(named).drop("_plain", "_parsed", "_story")

@@ -1,91 +1,41 @@
-"""Rising-edge alerts over the poll stream, with per-account state."""
+"""Rising-edge alerts over the poll stream.
 
-from __future__ import annotations
+What must be known of an account's earlier polls (its last flag and latest time) is a
+row of a table, which each micro-batch reads and replaces. Events, outbox cards and that
+table change in one commit that names the batch, so a stop and restart neither alerts
+again for a standing flag nor loses an edge.
+"""
 
-import sys
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedrelay.config import DEFAULTS, Settings
 from feedrelay.plans import cards
+from feedrelay.plans.alerts import continued_edges
+from feedrelay.sinks.commits import TableSet
+from feedrelay.sinks.materialize import materialize
+from feedrelay.sinks.outputs import OUTBOX
 from feedrelay.sources.tables import Tables
-from feedrelay.streaming.runtime import StreamRun, read_batches, run_available_now, write_batch
-
-# The edge step runs in Python workers; shipping this module's functions by
-# value means the workers need only numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EVENT_SCHEMA = "poll_id long, account_id string, ts timestamp, kind string, error string"
-STATE_SCHEMA = "prev boolean, last_us long"
-
-
-def edge_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one account's edge detector over the polls of a micro-batch.
-
-    Polls are taken in poll_id (arrival) order. A poll older than an already
-    taken poll is late and ignored. Every taken poll sets the previous value
-    to its flag (null as false); a failed poll emits 'error', a good poll
-    emits 'alert' when its flag is on and the previous value was off. The
-    state is the previous value and the latest taken time.
-    """
-    (account,) = key
-    polls = pd.concat(list(batches), ignore_index=True).sort_values("poll_id", kind="stable")
-    prev, last_us = (False, None) if not state.exists else state.get
-    us = polls["ts"].to_numpy().astype("datetime64[us]").astype(np.int64)
-    floor = np.iinfo(np.int64).min if last_us is None else int(last_us)
-    running = np.maximum.accumulate(np.concatenate([[floor], us]))
-    late = us < running[:-1]
-    taken = polls[~late]
-    flags = taken["has_new"].astype("boolean").fillna(False).to_numpy(dtype=bool)
-    failed = taken["error"].notna().to_numpy()
-    prev_flags = np.concatenate([[bool(prev)], flags[:-1]])
-    emit = failed | (~failed & flags & ~prev_flags)
-    out = pd.DataFrame(
-        {
-            "poll_id": taken["poll_id"].to_numpy()[emit],
-            "account_id": account,
-            "ts": taken["ts"].to_numpy()[emit],
-            "kind": np.where(failed[emit], "error", "alert"),
-            "error": taken["error"].to_numpy()[emit],
-        }
-    )
-    if len(taken):
-        state.update((bool(flags[-1]), int(running[-1])))
-    yield out
+from feedrelay.streaming.runtime import StreamRun, run_available_now
 
 
 def notification_alerts(
     tables: Tables, run: StreamRun, settings: Settings = DEFAULTS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the poll log into edge events and their outbox cards.
-
-    State per account (previous flag, latest taken ts) is checkpointed and
-    never expires, so a stop and restart neither re-alerts a standing flag
-    nor loses an edge. Each batch writes its events and cards to its own
-    folders.
-    """
-    polls = tables.stream("status_polls", max_files_per_trigger).select("poll_id", "account_id", "ts", "has_new", "error")
-    events = polls.groupBy("account_id").applyInPandasWithState(
-        edge_step, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    events_out, outbox_out = run.out("events"), run.out("outbox")
+    """Stream the poll log into edge events and their outbox cards; returns all events."""
+    out = TableSet(tables.spark, run.out("alerts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, events_out, batch_id)
-        alert_rows = cards.alert_cards(batch, settings)
-        keyed = alert_rows.select(
-            F.concat(F.col("kind"), F.lit(":"), F.col("poll_id").cast("string")).alias("event_key"),
-            "kind", "ts", *[c for c in alert_rows.columns if c not in ("poll_id", "account_id", "ts", "kind")],
-        )
-        write_batch(keyed, outbox_out, batch_id)
-        batch.unpersist()
-
-    run_available_now(events.writeStream.outputMode("append").foreachBatch(sink), run.checkpoint("alerts"))
-    return read_batches(tables.spark, events_out).drop("batch_id")
+        if out.state()["notes"].get("batch", -1) >= batch_id:
+            return
+        before = out.state()["tables"]
+        taken, events = continued_edges(batch, out.read("accounts"), settings)
+        events = materialize(events, "edge_events")
+        alerts = cards.keyed_alerts(cards.alert_cards(events, settings))
+        added = {"events": events, OUTBOX: alerts}
+        changes = {table: [*before.get(table, []), out.write(table, rows)] for table, rows in added.items()}
+        out.commit(changes | {"accounts": [out.write("accounts", taken)]}, batch=batch_id)
+
+    run_available_now(tables.stream("status_polls", max_files_per_trigger).writeStream.foreachBatch(sink), run.checkpoint("alerts"))
+    return out.read("events")

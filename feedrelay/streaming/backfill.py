@@ -13,7 +13,7 @@ from feedrelay.functions.times import utc_day
 from feedrelay.plans import publishing, views
 from feedrelay.plans.frames import Frames
 from feedrelay.plans.service import Service
-from feedrelay.sinks.materialize import folder_exists
+from feedrelay.sinks.materialize import folder_exists, materialize
 from feedrelay.sources import schemas
 from feedrelay.sources.tables import Tables
 
@@ -57,20 +57,22 @@ def backfill(
     days = [lo + dt.timedelta(days=i) for i in range((last_day - lo).days + 1)]
     finished = _finished_days(spark, out_dir)
     start = next((i for i, d in enumerate(days) if d not in finished), len(days))
-    shared = Service(tables, settings)
+    if start == len(days):
+        return read_backfill(spark, out_dir, first_day, last_day)
+    begin = dt.datetime.combine(days[start], dt.time(), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(last_day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    ahead = tables.feed_snapshots().filter((F.col("snapshot_ts") >= F.lit(begin)) & (F.col("snapshot_ts") < F.lit(end)))
+    whole = Service(Frames(feed_snapshots_df=ahead, story_fetches_df=tables.story_fetches()), settings)
+    sample = materialize(whole.decoded_sample.withColumn("day", utc_day(F.col("hour_start"))), "sampled_days")
     for day in days[start:]:
-        begin = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-        end = begin + dt.timedelta(days=1)
-        snaps = tables.feed_snapshots().filter(
-            (F.col("snapshot_ts") >= F.lit(begin)) & (F.col("snapshot_ts") < F.lit(end))
-        )
         ledger = tables.posted_links()
         if folder_exists(spark, f"{out_dir}/posts"):
             earlier = spark.read.schema(_POSTS_WITH_DAY).parquet(f"{out_dir}/posts").filter(F.col("day") < F.lit(day))
             ledger = ledger.unionByName(earlier.drop("day"))
-        frames = Frames(feed_snapshots_df=snaps, story_fetches_df=tables.story_fetches(), posted_links_df=ledger)
-        svc = Service(frames, settings)
-        svc.__dict__["versions"] = shared.versions
+        svc = Service(Frames(posted_links_df=ledger), settings)
+        # Rankings are looked up once for all days; a day only decides its own.
+        svc.__dict__["decoded_sample"] = sample.filter(F.col("day") == F.lit(day)).drop("day")
+        svc.__dict__["front_looked_up"] = whole.front_looked_up.filter(utc_day(F.col("hour_start")) == F.lit(day))
         rows = views.scheduled_curation(svc).withColumn("day", F.lit(day))
         rows.write.mode("overwrite").parquet(f"{out_dir}/rows/day={day.strftime(DAY_TEXT)}")
         posts = publishing.new_ledger_rows(svc.decided_scheduled, settings)

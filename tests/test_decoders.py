@@ -65,6 +65,19 @@ def test_snapshot_bodies(spark, body, ids):
         ('{"id":1},{"id":1}', None),
         ('{"id":1},"x":2', None),
         ('{"id":1}]', None),
+        ('{"id":1},{}]', None),
+        ('{"id":1},{}] junk', None),
+        ('{"id":1,"score":99999999999999999999}', None),
+        ('{"id":1,"kids":[99999999999999999999]}', None),
+        ('{"id":1,"kids":[1,,2]}', None),
+        ('{"id":1,"score":012}', None),
+        ('{"id":1,"score":1,}', None),
+        ('{"id":1,"score":-5,"kids":[]}', dict(score=-5, kids=[])),
+        ('{"id":"1","id":1}', dict()),
+        ('{"id":1,"id":"1"}', None),
+        ('{"id":1,"score":9223372036854775807}', dict(score=9223372036854775807)),
+        ('{"id":1,"text":"' + "long \\\\ text " * 20_000 + '"}', dict()),
+        ('{"id":1' + ',"x":1' * 5_000 + "}", dict()),
         ("", None),
         ("null", None),
         ("{}", None),

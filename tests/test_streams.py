@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, and restarts add nothing."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -38,7 +39,9 @@ def _split(src: str, dst_dir: str, name: str, parts: int) -> None:
     table = pq.read_table(src)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet")
+        path = f"{dst_dir}/{name}.parquet/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # streams take files by age
 
 
 @pytest.fixture()
