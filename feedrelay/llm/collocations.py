@@ -32,7 +32,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 PHRASES = 2000
 #: Words encoded as one part, and bytes of a text split at once.
-PART_WORDS, SLICE = 1 << 22, 1 << 22
+PART_WORDS, SLICE = 1 << 19, 1 << 20
 #: Words of the corpus for each shard of the filters.
 SHARD_WORDS = 1 << 22
 
@@ -102,18 +102,23 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield send()
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_type(width: int) -> type:
+    """Holds numbers of ``width`` bits, and -1."""
+    return np.int32 if width < 32 else np.int64
+
+
+def _renumber(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The parts' words by their numbers in the corpus, -1 for rare words; what can't be in a run is left out."""
     for batch in batches:
         for part, words, known in zip(batch.column(0), batch.column(1), batch.column(2)):
             words, known = np.frombuffer(words.as_buffer(), dtype=np.int32), known.values
-            numbers = np.full(max(int(words.max()), int(known.field(0).to_numpy().max())) + 2, -1, dtype=np.int64)
+            numbers = np.full(max(int(words.max()), int(known.field(0).to_numpy().max())) + 2, -1, dtype=_number_type(width))
             numbers[known.field(0).to_numpy()] = known.field(1).to_numpy()
-            ids = np.concatenate([[-1], numbers[words], [-1]])
+            ids = np.concatenate([numbers[-1:], numbers[words], numbers[-1:]])
             frequent = ids >= 0
             in_run = frequent[1:-1] & (frequent[:-2] | frequent[2:])
             ids = ids[1:-1][in_run | np.concatenate([[False], in_run[:-1]])]
-            yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int64()), pa.array([np.where(ids >= 0, ids, -1).tobytes()], pa.binary())], ["part", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int64()), pa.array([ids.tobytes()], pa.binary())], ["part", "ids"])
 
 
 FILTERS = "length int, shard int, part bigint, filter binary"
@@ -152,7 +157,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], width: int, shard_bits: int)
     runs = Runs(2, width)
     for batch in batches:
         for part, ids in zip(batch.column(0), batch.column(1)):
-            ids = np.frombuffer(ids.as_buffer(), dtype=np.int64)
+            ids = np.frombuffer(ids.as_buffer(), dtype=_number_type(width))
             starts = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
             yield _rows(_filters(part.as_py(), _runs_at(ids, starts, runs), runs, shard_bits))
 
@@ -163,7 +168,7 @@ def _count_longer(batches: Iterator[pa.RecordBatch], width: int, shard_bits: int
     bits = min(shard_bits, pairs.bits)
     for batch in batches:
         for part, ids, frequent in zip(batch.column(0), batch.column(1), batch.column(2)):
-            ids = np.frombuffer(ids.as_buffer(), dtype=np.int64)
+            ids = np.frombuffer(ids.as_buffer(), dtype=_number_type(width))
             known, _ = tally(np.concatenate([read(f["filter"], pairs, f["shard"], bits)[0] for f in frequent.as_py()]))
             starts = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
             linked = np.zeros(len(ids) + longest, dtype=bool)
@@ -248,7 +253,7 @@ def frequent_runs(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     shard_bits = max((corpus // SHARD_WORDS).bit_length(), 6)
 
     known = entries.join(words, ["lang", "word"]).groupBy("part").agg(F.collect_list(F.struct(F.col("number").cast("int").alias("number"), "word_id")).alias("known"))
-    coded = materialize(parts.select("part", "words").join(known, "part").mapInArrow(_renumber, "part bigint, ids binary"), "numbered_texts")
+    coded = materialize(parts.select("part", "words").join(known, "part").mapInArrow(partial(_renumber, width=width), "part bigint, ids binary"), "numbered_texts")
 
     def merge(filters: DataFrame, tell_parts: bool) -> DataFrame:
         together = filters.repartition("length", "shard").sortWithinPartitions("length", "shard")
