@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedrelay.config import DEFAULTS
 from feedrelay.functions.age import relative_age as age_words
 from feedrelay.functions.times import epoch_seconds
-from feedrelay.plans import alerts, cards, curation, ingest, publishing, reports, views
+from feedrelay.plans import alerts, cards, curation, ingest, ledger, publishing, relevance, reports, views
 from feedrelay.plans.service import Service
 from feedrelay.plans.quarantine import merge_quarantine, quarantined, snapshot_copies, story_fetch_copies
 from feedrelay.sinks.commits import TableSet, without_known
@@ -183,6 +183,10 @@ def scheduled_curation(spark: SparkSession, sf_dir: str, output: str | None = No
     return rows
 
 
+def fallback_curation_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return views.fallback_curation_replay(_svc(spark, sf_dir))
+
+
 def cross_feed_top_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.cross_feed_top_overlap(_svc(spark, sf_dir))
 
@@ -361,10 +365,25 @@ def relay_post_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.relay_post_performance(_svc(spark, sf_dir).posted_links)
 
 
+def missed_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    return ledger.missed_duplicates(svc.decided_all, svc.posted_links, svc.settings)
+
+
+def story_relevance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _single_read(spark, sf_dir)
+    return relevance.story_relevance(svc.posted_links, reports.story_current(svc.versions), svc.settings)
+
+
+def author_sats_earned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _single_read(spark, sf_dir)
+    return ledger.author_sats_earned(svc.posted_links, reports.story_current(svc.versions), svc.settings)
+
+
 def relative_age(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    ledger = _svc(spark, sf_dir).posted_links
+    posts = _svc(spark, sf_dir).posted_links
     age_s = epoch_seconds(_instant(as_of)) - epoch_seconds(F.col("created_ts"))
-    return ledger.select("post_id", "created_ts", age_s.alias("age_s"), age_words(age_s).alias("age"))
+    return posts.select("post_id", "created_ts", age_s.alias("age_s"), age_words(age_s).alias("age"))
 
 
 # Notification polls ----------------------------------------------------------------

@@ -121,9 +121,18 @@ def duplicate_matches(
         ),
         "url",
     ).withColumn("from_ledger", F.lit(True))
-    posted = decided.filter(F.col("outcome") == "posted")
-    numbered = running(
-        posted,
+    numbered = _numbered_posts(decided, settings)
+    wanted = dups.filter(F.col("earlier_posts") > 0).select(
+        "request_id", "url", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("earlier_posts"))).alias("post_seq")
+    )
+    from_run = wanted.join(numbered, ["url", "post_seq"]).drop("post_seq").withColumn("from_ledger", F.lit(False))
+    return from_ledger.select(*MATCH_COLUMNS).unionByName(from_run.select(*MATCH_COLUMNS))
+
+
+def _numbered_posts(decided: DataFrame, settings: Settings) -> DataFrame:
+    """The run's posts as ledger records, numbered within their URL in the order in which they were made."""
+    return running(
+        decided.filter(F.col("outcome") == "posted"),
         keys=["url"],
         order=[F.col("ts"), F.col("request_id")],
         bucket=time_bucket(F.col("ts"), settings.bucket_seconds),
@@ -139,34 +148,30 @@ def duplicate_matches(
         F.lit(0).cast("bigint").alias("sats"),
         F.lit(0).cast("bigint").alias("n_comments"),
     )
-    wanted = dups.filter(F.col("earlier_posts") > 0).select(
-        "request_id", "url", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("earlier_posts"))).alias("post_seq")
-    )
-    from_run = wanted.join(numbered, ["url", "post_seq"]).drop("post_seq").withColumn("from_ledger", F.lit(False))
-    return from_ledger.select(*MATCH_COLUMNS).unionByName(from_run.select(*MATCH_COLUMNS))
 
 
 DUPE_RECORD = ["post_id", "url", "title", "user_name", "created_ts", "sats", "n_comments"]
 
 
-def duplicate_lists(decided: DataFrame, matches: DataFrame, origin: str = "manual") -> DataFrame:
-    """Per reported duplicate: n_matches and its matches ordered by (created_ts, post_id)."""
-    record = F.struct(*[F.col(c) for c in DUPE_RECORD])
-    sort_key = F.struct(F.col("created_ts").alias("k_ts"), F.col("post_id").alias("k_id"), record.alias("r"))
-    grouped = matches.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_matches"), F.sort_array(F.collect_list(sort_key)).alias("_sorted")
-    )
+def duplicate_lists(
+    decided: DataFrame, ledger: DataFrame, origin: str = "manual", settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per reported duplicate: n_matches and its matches ordered by (created_ts, post_id).
+
+    All reports of a URL take their matches from one list of its posts, which is
+    sorted once: those of the ledger, and the first ``earlier_posts`` of this run. What is shuffled grows
+    with posts plus requests, not with their product.
+    """
     dups = decided.filter((F.col("outcome") == "duplicate") & (F.col("origin") == origin)).select(
-        "request_id", "item_id", "url", "ts"
+        "request_id", "item_id", "url", "ts", "earlier_posts"
     )
-    ordered = F.transform(F.col("_sorted"), lambda e: e["r"])
-    return dups.join(grouped, "request_id", "left").select(
-        "request_id",
-        "item_id",
-        "url",
-        F.coalesce(F.col("n_matches"), F.lit(0).cast("bigint")).alias("n_matches"),
-        F.coalesce(ordered, F.array().cast(_dupes_type())).alias("dupes"),
-        "ts",
+    posts = ledger.select(*DUPE_RECORD).unionByName(_numbered_posts(decided, settings), allowMissingColumns=True)
+    entry = F.struct("created_ts", "post_id", "post_seq", F.struct(*DUPE_RECORD).alias("record"))
+    lists = posts.join(dups.select("url").distinct(), "url", "left_semi").groupBy("url").agg(F.sort_array(F.collect_list(entry)).alias("posts"))
+    met = F.filter("posts", lambda p: p["post_seq"].isNull() | (p["post_seq"] <= F.col("earlier_posts")))
+    dupes = F.coalesce(F.transform(met, lambda p: p["record"]), F.array().cast(_dupes_type()))
+    return dups.join(lists, "url", "left").withColumn("dupes", dupes).select(
+        "request_id", "item_id", "url", F.size("dupes").cast("bigint").alias("n_matches"), "dupes", "ts"
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrelay.functions.ids import post_id
-from feedrelay.functions.links import item_ref
+from feedrelay.functions.links import effective_url, item_ref
+from feedrelay.operators.choice import choose_in_turn
 from feedrelay.plans import cards, publishing
-from feedrelay.plans.curation import curate_top_story_rows, curated
+from feedrelay.plans.curation import curate_top_story_rows, curated, scheduled_requests
 from feedrelay.plans.service import Service
 
 
@@ -44,11 +45,22 @@ def curate_top_story(svc: Service) -> DataFrame:
     return curate_top_story_rows(curated(svc.gated))
 
 
+def fallback_curation_replay(svc: Service) -> DataFrame:
+    """Per passed hourly ranking, the first front-page story whose URL was free when its turn came."""
+    requests = scheduled_requests(curated(svc.gated)).select("feed_id", F.col("ts").alias("snapshot_ts"), F.struct("ts", "request_id").alias("turn"))
+    url = effective_url(F.col("version.url"), F.col("item_id"), svc.settings)
+    front = svc.front_looked_up.select("feed_id", "snapshot_ts", "pos", "item_id", url.alias("option"))
+    free = front.join(requests, ["feed_id", "snapshot_ts"]).join(svc.posted_links.select(F.col("url").alias("option")), "option", "left_anti")
+    choices = choose_in_turn(free.select("turn", F.struct("pos", "item_id").alias("place"), "option"))
+    top = svc.decided_scheduled.select("feed_id", F.col("ts").alias("snapshot_ts"), F.col("outcome").alias("top_outcome"))
+    return requests.join(choices, "turn", "left").join(top, ["feed_id", "snapshot_ts"]).select(
+        "feed_id", "snapshot_ts", F.col("place.pos").alias("pos"), F.col("place.item_id").alias("item_id"), F.col("option").alias("url"), "top_outcome"
+    )
+
+
 def request_union(svc: Service) -> DataFrame:
     cols = ["request_id", "origin", "ts", "item_id", "skip_dupes"]
     sched = curated(svc.gated)
-    from feedrelay.plans.curation import scheduled_requests
-
     return scheduled_requests(sched).select(*cols).unionByName(svc.chat_requests.select(*cols))
 
 
@@ -85,8 +97,7 @@ def on_demand_posting(svc: Service) -> DataFrame:
 
 
 def duplicate_lists(svc: Service) -> DataFrame:
-    matches = publishing.duplicate_matches(svc.decided_all, svc.posted_links, settings=svc.settings)
-    return publishing.duplicate_lists(svc.decided_all, matches)
+    return publishing.duplicate_lists(svc.decided_all, svc.posted_links, settings=svc.settings)
 
 
 def duplicate_cards(svc: Service) -> DataFrame:
@@ -142,7 +153,7 @@ def outbox_build(svc: Service) -> DataFrame:
 def outbox_of(decided: DataFrame, errors: DataFrame, svc: Service, alerts: DataFrame | None = None) -> DataFrame:
     """Cards of the given decisions, errors and alerts."""
     posted = cards.posted_cards(decided, svc.settings).join(decided.select("request_id", "ts"), "request_id")
-    lists = publishing.duplicate_lists(decided, publishing.duplicate_matches(decided, svc.posted_links, settings=svc.settings))
+    lists = publishing.duplicate_lists(decided, svc.posted_links, settings=svc.settings)
     dups = cards.duplicate_cards(lists, svc.settings).join(lists.select("request_id", "ts"), "request_id")
     return cards.outbox(posted, dups, errors, alerts, svc.settings)
 
