@@ -22,7 +22,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrelay.llm.words import plain_words
+from feedrelay.sinks.materialize import settle
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
@@ -68,23 +69,35 @@ class Postings:
     top: float
 
 
+@dataclass
+class Overall:
+    """What scores depend on besides the item itself: figures of the whole benchmark, and how many of its items hold each word."""
+
+    items: int
+    words_per_item: float
+    longest: int
+    holding: dict[str, int]
+
+
 class ItemIndex:
-    """BM25 index of benchmark items, by their positions in ``texts``."""
+    """BM25 index of benchmark items, by their positions in ``texts``; ``overall`` if they are only a part of the benchmark."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], overall: Overall | None = None):
         split = [_question_and_answer(text or "") for text in texts]
         words = [question + answer for question, answer in split]
         judged = [i for i, w in enumerate(words) if len(w) >= RUN_WORDS]
-        holding = Counter(word for i in judged for word in set(words[i]))
-        self.terms = {word: n for n, word in enumerate(sorted(holding), UNKNOWN + 1)}
-        average = sum(len(words[i]) for i in judged) / max(len(judged), 1)
+        own = Counter(word for i in judged for word in set(words[i]))
+        self.terms = {word: n for n, word in enumerate(sorted(own), UNKNOWN + 1)}
+        lengths = [len(words[i]) for i in judged]
+        overall = overall or Overall(len(judged), sum(lengths) / max(len(judged), 1), max(lengths, default=RUN_WORDS), own)
+        holding, average = overall.holding, overall.words_per_item
         found: dict[int, list[tuple[int, float]]] = defaultdict(list)
         shares: dict[int, list[tuple[int, float]]] = defaultdict(list)
         for i in judged:
             counts = Counter(words[i])
             length = K1 * (1 - B + B * len(words[i]) / average)
             weights = {
-                w: math.log(1 + (len(judged) - holding[w] + 0.5) / (holding[w] + 0.5)) * n * (K1 + 1) / (n + length)
+                w: math.log(1 + (overall.items - holding[w] + 0.5) / (holding[w] + 0.5)) * n * (K1 + 1) / (n + length)
                 for w, n in counts.items()
             }
             whole = sum(weights.values())
@@ -114,7 +127,6 @@ class ItemIndex:
             for block, top in p.tops.items():
                 group = block * self.groups // blocks
                 self.bounds[term, group] = max(self.bounds[term, group], top)
-        longest = max((len(words[i]) for i in judged), default=RUN_WORDS)
         self.rare = np.zeros(len(self.terms) + 1, dtype=bool)
         self.rare[[t for t, p in self.postings.items() if len(p.items) < COMMON * len(judged)]] = True
         #: What an item of each group of blocks can get from common words alone.
@@ -124,7 +136,7 @@ class ItemIndex:
             own = sum(share for term, share in shares[i] if not self.rare[term])
             self.base[group] = max(self.base[group], own)
         #: A passage is two steps long and starts in each step, so a leaked item lies whole in one of them.
-        self.step = longest
+        self.step = overall.longest
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The words' numbers in the index, or ``UNKNOWN``."""
@@ -254,11 +266,36 @@ def leaked_items(text: Column, index, least: float = MIN_SCORE, overlap: float =
     return find(text)
 
 
+def _overall(benchmark: DataFrame) -> Callable[[set[str]], Overall]:
+    """Gives the benchmark's figures to each part of it, with the counts of that part's words."""
+
+    @F.arrow_udf("array<string>")
+    def item_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([[w for part in _question_and_answer(text or "") for w in part] for text in batch.to_pylist()], pa.list_(pa.string()))
+
+    items = settle(benchmark.select(item_words("text").alias("words")).where(F.size("words") >= RUN_WORDS))
+    n_items, average, longest = items.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    counts = settle(items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
+
+    def figures(words: set[str]) -> Overall:
+        own = counts.join(benchmark.sparkSession.createDataFrame([(w,) for w in words], "word string"), "word")
+        return Overall(n_items, average or 0.0, longest or RUN_WORDS, {row["word"]: row["n"] for row in own.collect()})
+
+    return figures
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[tuple[list, object]]:
-    """The item ids and broadcast index of each part of the benchmark."""
-    rows = benchmark.select("item_id", "text").toLocalIterator()
-    while part := list(itertools.islice(rows, INDEX_ITEMS)):
-        yield [row.item_id for row in part], benchmark.sparkSession.sparkContext.broadcast(ItemIndex([row.text for row in part]))
+    """The item ids and broadcast index of each part of the benchmark; leaks are the same for any number of parts."""
+    rows, figures = benchmark.select("item_id", "text").toLocalIterator(), None
+    part = list(itertools.islice(rows, INDEX_ITEMS))
+    while part:
+        after, texts = list(itertools.islice(rows, INDEX_ITEMS)), [row.text for row in part]
+        if after and figures is None:
+            figures = _overall(benchmark)
+        overall = figures and figures({w for text in texts for half in _question_and_answer(text or "") for w in half})
+        yield [row.item_id for row in part], benchmark.sparkSession.sparkContext.broadcast(ItemIndex(texts, overall))
+        part = after
 
 
 LEAKS = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"

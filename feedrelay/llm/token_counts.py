@@ -6,7 +6,7 @@ spans are matched with the sections they lie in. A token that crosses a border
 counts for the section that holds most of its bytes, the earlier one if equal.
 
 Sections are the text's lines, each with its line feed. A null or empty text has
-one section without tokens. Repeated rows are counted each on its own, an empty
+one section without tokens. Long texts are encoded in parts that give the same tokens. Repeated rows are counted each on its own, an empty
 table gives no rows, and other columns are ignored.
 """
 
@@ -28,6 +28,8 @@ SECTIONS = "array<struct<start: bigint, length: bigint, tokens: bigint>>"
 #: Texts longer than this are encoded in parts, cut where a token ends in any case.
 PART_CHARACTERS = 200_000
 _TOKEN_END = re.compile(r"(?<=\S)(?= \S)")
+#: White space as the split pattern sees it, in runs that are too long for its matcher.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 class SpanEncoder:
@@ -36,17 +38,26 @@ class SpanEncoder:
     def __init__(self, ranks: str):
         """``ranks``: lines of a base64 token and its id."""
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding("spans", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("spans", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self._encode, self._merge = encoding.encode_ordinary, encoding._encode_single_piece
         self._lengths = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
         self._lengths[list(tokens.values())] = list(map(len, tokens))
 
     def ends(self, text: str) -> np.ndarray:
+        ids, start = [], 0
+        for blank in _LONG_BLANK.finditer(text):
+            # One piece for the pattern, but for the last blank if a word follows, which that may join.
+            end = blank.end() - (blank.end() < len(text))
+            ids += self._ids(text[start : blank.start()]) + self._merge(text[blank.start() : end])
+            start = end
+        return np.cumsum(self._lengths[ids + self._ids(text[start:])])
+
+    def _ids(self, text: str) -> list[int]:
         ids, start = [], 0
         while len(text) - start > PART_CHARACTERS and (cut := _TOKEN_END.search(text, start + PART_CHARACTERS)):
             ids += self._encode(text[start : cut.start()])
             start = cut.start()
-        ids += self._encode(text[start:] if start else text)
-        return np.cumsum(self._lengths[ids])
+        return ids + self._encode(text[start:] if start else text)
 
 
 def tokens_by_section(ends: np.ndarray, borders: np.ndarray) -> np.ndarray:

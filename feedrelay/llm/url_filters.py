@@ -29,7 +29,8 @@ UNWANTED = frozenset(
     "track viagra xxx".split()
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LONGEST_WORD = 24
+#: Longer words are looked up by so many of their first letters.
+KEY_LETTERS = 24
 
 
 @dataclass(frozen=True)
@@ -80,33 +81,34 @@ def word_counts(pages: DataFrame) -> DataFrame:
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1))
     hyphenated = F.array_join(F.filter(F.split(host_of(F.col("url")), r"\."), lambda label: label.contains("-")), " ")
     found = F.regexp_extract_all(F.concat_ws(" ", title, hyphenated), F.lit(r"(\p{L}+)"), 1)
-    words = pages.select(F.explode(found).alias("word")).where(F.length("word") <= LONGEST_WORD)
+    words = pages.select(F.explode(found).alias("word"))
     unwanted = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sorted(UNWANTED)))).alias("word"), F.lit(1).alias("n"))
     return words.groupBy("word").agg(F.count("*").alias("n")).unionAll(unwanted).groupBy("word").agg(F.max("n").alias("n"))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each name's number with every part of the name that may be a word."""
+    """Each name's number with every part of the name that may be a word, or start a longer one."""
     for batch in batches:
         numbers, parts = [], []
         for number, name in zip(*(column.to_pylist() for column in batch.columns)):
-            own = {name[i:end] for i in range(len(name)) for end in range(i + 1, min(i + LONGEST_WORD, len(name)) + 1)}
+            own = {name[i:end] for i in range(len(name)) for end in range(i + 1, min(i + KEY_LETTERS, len(name)) + 1)}
             numbers += [number] * len(own)
             parts += own
             if len(parts) > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "key"])
                 numbers, parts = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "word"])
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(parts, pa.string())], ["number", "key"])
 
 
 def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The split of ``name`` with the likeliest words, given how often each known part occurs among ``total`` words."""
     costs, unknown = {word: math.log(total / n) for word, n in counts.items()}, math.log(total) + 1
+    long = [word for word in counts if len(word) > KEY_LETTERS and word in name]
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         best.append(min(
             (best[start][0] + costs.get(name[start:end], unknown + 2.3 * (end - start)), start)
-            for start in range(max(0, end - LONGEST_WORD), end)
+            for start in [*range(max(0, end - KEY_LETTERS), end), *(end - len(word) for word in long if name.endswith(word, 0, end))]
         ))
     words, end = [], len(name)
     while end:
@@ -127,7 +129,8 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
             yield pa.array([likeliest_words(name, dict(zip(w or [], n or [])), total) for name, w, n in rows], pa.list_(pa.string()))
 
     numbered = settle(names.distinct().select(F.monotonically_increasing_id().alias("number"), "name"))
-    known = numbered.mapInArrow(_parts, "number bigint, word string").join(counts, "word")
+    keyed = counts.withColumn("key", F.substring("word", 1, KEY_LETTERS))
+    known = numbered.mapInArrow(_parts, "number bigint, key string").join(keyed, "key")
     known = known.groupBy("number").agg(F.collect_list(F.struct("word", "n")).alias("known"))
     return numbered.join(known, "number", "left").select("name", split("name", "known.word", "known.n").alias("words"))
 
