@@ -17,6 +17,8 @@ class Settings:
     # Source site: base URL, and the item link pattern whose group 1 is the item id.
     source_site: str = "https://news.feedsite.example"
     item_link_pattern: str = r"(?:https?://)?news\.feedsite\.example/item\?id=([0-9]+)"
+    # Any link to an item, also in upper case or with other parameters first.
+    mention_pattern: str = r"(?i)news\.feedsite\.example/item\?(?:[^ \t\r\n<>]*?&)??id=([0-9]+)"
     source_name: str = "Feedsite"
     source_icon: str = "https://news.feedsite.example/y18.gif"
     # Destination site: base URL, post link prefix, category and the curator's account.

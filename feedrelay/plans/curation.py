@@ -25,13 +25,18 @@ HOUR_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def hourly_sample(feed_snapshots: DataFrame) -> DataFrame:
-    """One raw row per feed and UTC hour: the earliest, greatest body on ties.
+    """One raw row per feed and UTC hour: the earliest, greatest body on ties."""
+    return earliest_in(feed_snapshots, utc_hour(F.col("snapshot_ts")))
+
+
+def earliest_in(feed_snapshots: DataFrame, period: Column) -> DataFrame:
+    """One raw row per feed and ``period`` (as hour_start): the earliest, greatest body on ties.
 
     ``max`` of (-ts, body) picks the smallest ts and then the greatest body,
     with null lowest; it aggregates partially before the shuffle, so a busy
     feed costs one row per hour per task.
     """
-    keyed = feed_snapshots.withColumn("hour_start", utc_hour(F.col("snapshot_ts")))
+    keyed = feed_snapshots.withColumn("hour_start", period)
     pick = F.max(F.struct((-F.unix_micros("snapshot_ts")).alias("neg_us"), F.col("body"), F.col("snapshot_ts")))
     return keyed.groupBy("feed_id", "hour_start").agg(pick.alias("p")).select(
         "feed_id", "hour_start", F.col("p.snapshot_ts").alias("snapshot_ts"), F.col("p.body").alias("body")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedrelay.config import DEFAULTS
 from feedrelay.functions.age import relative_age as age_words
 from feedrelay.functions.times import epoch_seconds
-from feedrelay.plans import alerts, cards, curation, ingest, ledger, publishing, relevance, reports, views
+from feedrelay.plans import activity, alerts, cards, commands, curation, ingest, ledger, publishing, relevance, reports, views
 from feedrelay.plans.service import Service
 from feedrelay.plans.quarantine import merge_quarantine, quarantined, snapshot_copies, story_fetch_copies
 from feedrelay.sinks.commits import TableSet, without_known
@@ -187,6 +187,30 @@ def fallback_curation_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.fallback_curation_replay(_svc(spark, sf_dir))
 
 
+def relevant_curation(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Hourly curation that passes over titles that don't suit the category."""
+    svc = _svc(spark, sf_dir)
+    choices, threshold = views.with_relevant_choice(svc)
+    rows = views.scheduled_curation(svc)
+    errors = cards.error_cards(rows, svc.decided_scheduled, None, None, svc.settings)
+    _write_posts(svc, svc.decided_scheduled, errors, _output(spark, "relevant_curation", sf_dir, output))
+    return rows.join(choices, ["feed_id", "hour_start"], "left").select(
+        "feed_id", "hour_start", "snapshot_ts", F.coalesce("outcome", F.lit("none")).alias("outcome"), "stage", "pos", "item_id", "url", "title",
+        "post_id", "n_matches", "relevance", F.lit(threshold).cast("double").alias("threshold"),
+    )
+
+
+def curation_policy_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return views.policy_backtest(_svc(spark, sf_dir))
+
+
+def story_front_page_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    decoded = materialize(ingest.decoded_snapshots(svc.feed_snapshots), "decoded_snapshots")
+    front = curation.front_page(ingest.explode_ranking(decoded), svc.settings.front_page_size)
+    return activity.front_page_stints(decoded, front, views.curate_top_story(svc), svc.settings)
+
+
 def cross_feed_top_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.cross_feed_top_overlap(_svc(spark, sf_dir))
 
@@ -238,6 +262,17 @@ def override_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.override_audit(_svc(spark, sf_dir))
 
 
+def duplicate_report_response_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    skips = commands.qualifying_reactions(svc.reactions, svc.settings)
+    return activity.report_response_times(svc.messages, skips, views.duplicate_override(svc))
+
+
+def ignored_story_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    return activity.ignored_story_links(svc.chat_messages, svc.manual, svc.decided_all, svc.settings)
+
+
 def chat_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.chat_user_activity(_svc(spark, sf_dir))
 
@@ -357,6 +392,17 @@ def top_requested_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Ledger ----------------------------------------------------------------------------
+def ledger_category_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    merged = publishing.ledger_upsert(svc.posted_links, publishing.new_ledger_rows(svc.decided_all, svc.settings))
+    return activity.ledger_category_trend(merged, svc.settings)
+
+
+def author_request_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    svc = _svc(spark, sf_dir)
+    return activity.author_request_summary(svc.decided_all, reports.story_current(svc.versions))
+
+
 def ledger_url_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.ledger_url_collisions(_svc(spark, sf_dir).posted_links)
 

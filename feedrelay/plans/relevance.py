@@ -28,14 +28,22 @@ def _weight(odds: Column) -> Column:
 
 
 def story_relevance(ledger: DataFrame, current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The probability, from its title, that a story belongs to the category; null if there is nothing to learn from.
+    """The score of each story's title."""
+    scores, _ = title_scores(ledger, current, settings)
+    return current.join(scores, "title", "left").select("item_id", "title", "relevance")
 
-    The curator's own posts teach nothing, as they are all filed under that category.
+
+def title_scores(ledger: DataFrame, titled: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, float | None]:
+    """Each distinct title's probability to belong to the category, as ``relevance``, and the category's share of the posts.
+
+    Both are null if there is nothing to learn from. The curator's own posts
+    teach nothing, as they are all filed under that category.
     """
     learnt = ledger.filter(F.col("user_name") != settings.relay_user).select("title", (F.col("category") == settings.category).alias("fits"))
     n_posts, n_fit = learnt.agg(F.count("*"), F.count_if("fits")).first()
+    titles = titled.select("title").distinct()
     if not n_posts:
-        return current.select("item_id", "title", F.lit(None).cast("double").alias("relevance"))
+        return titles.withColumn("relevance", F.lit(None).cast("double")), None
     share = (n_fit + 1) / (n_posts + 2)
 
     def chance(count: str, kind_share: float) -> Column:
@@ -49,9 +57,8 @@ def story_relevance(ledger: DataFrame, current: DataFrame, settings: Settings =
     weights = settle(counts.select("word", _weight(fit / other).alias("has"), _weight((1 - fit) / (1 - other)).alias("lacks")))
     lacking = weights.agg(F.sum("lacks")).first()[0] or 0
 
-    titles = current.select("title").distinct()
     held = titles.select("title", F.explode(_words(F.col("title"))).alias("word")).join(weights, "word")
     sums = held.groupBy("title").agg(F.sum(F.col("has") - F.col("lacks")).alias("evidence"))
     prior = _weight(F.lit(share / (1 - share)))
     log_odds = (prior + lacking + F.coalesce("evidence", F.lit(0))) / _UNIT
-    return current.join(sums, "title", "left").select("item_id", "title", (1 / (1 + F.exp(-log_odds))).alias("relevance"))
+    return titles.join(sums, "title", "left").select("title", (1 / (1 + F.exp(-log_odds))).alias("relevance")), n_fit / n_posts

@@ -9,8 +9,19 @@ from feedrelay.functions.ids import post_id
 from feedrelay.functions.links import effective_url, item_ref
 from feedrelay.operators.choice import choose_in_turn
 from feedrelay.plans import cards, publishing
-from feedrelay.plans.curation import curate_top_story_rows, curated, scheduled_requests
+from feedrelay.plans.curation import (
+    curate_top_story_rows,
+    curated,
+    decoded_sample,
+    earliest_in,
+    front_page_lookups,
+    gate,
+    lookup_versions,
+    scheduled_requests,
+)
+from feedrelay.plans.relevance import title_scores
 from feedrelay.plans.service import Service
+from feedrelay.sinks.materialize import materialize
 
 
 def scheduled_curation(svc: Service) -> DataFrame:
@@ -58,6 +69,65 @@ def fallback_curation_replay(svc: Service) -> DataFrame:
     )
 
 
+def with_relevant_choice(svc: Service) -> tuple[DataFrame, float | None]:
+    """Let ``svc`` request the first relevant title of each passed ranking instead of its first story.
+
+    Returns each ranking's scores in order of position, and the score from which a title is relevant.
+    """
+    front = svc.front_looked_up.join(svc.gated.filter("passed").select("feed_id", "hour_start"), ["feed_id", "hour_start"])
+    front = front.withColumn("title", F.col("version.title"))
+    scores, share = title_scores(svc.posted_links, front, svc.settings)
+    threshold = share if share not in (0, 1) else None
+    fits = F.lit(True) if threshold is None else F.col("relevance") >= threshold
+    rows = front.join(scores, "title").groupBy("feed_id", "hour_start", "snapshot_ts").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "relevance")))["relevance"].alias("relevance"),
+        F.min(F.when(fits, F.struct("pos", "item_id", "version"))).alias("choice"),
+    )
+    rows = materialize(rows, "relevant_choices")
+    picked = rows.filter(F.col("choice").isNotNull()).select("feed_id", "hour_start", "snapshot_ts", "choice.item_id", "choice.version")
+    svc.__dict__["scheduled"] = publishing.with_request_story(scheduled_requests(picked), svc.settings)
+    return rows.select("feed_id", "hour_start", "choice.pos", "relevance"), threshold
+
+
+def policy_backtest(svc: Service, periods: tuple[int, ...] = (15, 60, 360), depths: tuple[int, ...] = (1, 3, 10)) -> DataFrame:
+    """What each curation rhythm (minutes) and depth would have posted, and before whom.
+
+    All rhythms' rankings are looked up together, each once. Under a policy only a link's first request can be
+    posted: what blocks it blocks all later ones too. So the loop over requests is one minimum by
+    link, held against the link's first post by somebody else.
+    """
+    minute = 60_000_000
+    samples = None
+    for period in periods:
+        us = F.unix_micros("snapshot_ts")
+        one = earliest_in(svc.feed_snapshots, F.timestamp_micros(us - F.pmod(us, F.lit(period * minute)))).withColumn("period_min", F.lit(period))
+        samples = one if samples is None else samples.unionByName(one)
+    samples = materialize(samples, "policy_samples")
+    once = samples.groupBy("feed_id", "snapshot_ts").agg(F.max("body").alias("body")).withColumn("hour_start", F.col("snapshot_ts"))
+    lookups = front_page_lookups(decoded_sample(once), svc.settings)
+    looked = materialize(lookup_versions(lookups, "snapshot_ts", svc.versions_for(lookups), svc.settings), "policy_lookups")
+    used = samples.join(gate(looked).filter("passed").select("feed_id", "snapshot_ts"), ["feed_id", "snapshot_ts"]).select("period_min", "feed_id", "snapshot_ts")
+
+    policies = svc.posted_links.sparkSession.createDataFrame([(p, d) for p in periods for d in depths], "period_min int, depth int")
+    url = effective_url(F.col("version.url"), F.col("item_id"), svc.settings)
+    requests = (
+        looked.filter(F.col("pos") <= max(depths)).select("feed_id", "snapshot_ts", "pos", url.alias("url"))
+        .join(used, ["feed_id", "snapshot_ts"]).join(policies, "period_min").filter(F.col("pos") <= F.col("depth"))
+    )
+    rivals = svc.posted_links.filter(F.col("user_name") != svc.settings.relay_user).groupBy("url").agg(F.min("created_ts").alias("rival_ts"))
+    links = requests.groupBy("period_min", "depth", "url").agg(F.min("snapshot_ts").alias("ts"), F.count("*").alias("n")).join(rivals, "url", "left")
+    posted, lead = F.col("rival_ts").isNull() | (F.col("rival_ts") > F.col("ts")), F.unix_micros("rival_ts") - F.unix_micros("ts")
+    results = links.groupBy("period_min", "depth").agg(
+        F.sum("n").alias("n_requests"), F.count_if(posted).alias("n_posted"), F.count_if(lead > 0).alias("n_first"),
+        (F.sum(F.when(lead > 0, lead)) / F.count_if(lead > 0).cast("double") / 1_000_000).alias("mean_lead_s"),
+    )
+    rankings = used.groupBy("period_min").agg(F.count("*").alias("n_snapshots"))
+    zero = F.lit(0).cast("bigint")
+    return policies.join(rankings, "period_min", "left").join(results, ["period_min", "depth"], "left").select(
+        "period_min", "depth", *[F.coalesce(c, zero).alias(c) for c in ["n_snapshots", "n_requests", "n_posted", "n_first"]], "mean_lead_s"
+    )
+
+
 def request_union(svc: Service) -> DataFrame:
     cols = ["request_id", "origin", "ts", "item_id", "skip_dupes"]
     sched = curated(svc.gated)
