@@ -7,7 +7,9 @@ columns.
 
 Hidden are elements that never show (head, script, style, template and the
 like), those with the ``hidden`` attribute, and those that a style attribute or
-a simple rule of a style sheet (tag, class or id) hides. Null html gives null,
+a simple rule of a style sheet (tag, class or id) hides. Of several rules the one holds that
+would in a browser: important ones first, then style attributes, ids, classes and tags, then
+the last. What is visible inside something invisible shows. Pages are read whole, however long; other columns are ignored. Null html gives null,
 empty html an empty text. Repeated rows are read each on its own, and an empty
 table gives no rows.
 """
@@ -17,7 +19,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +34,9 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({VALUE}))?")
-DISPLAY = re.compile(r"(?i)(?<![\w-])(display|visibility)\s*:\s*([\w-]+)")
-HIDING = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)")
+DISPLAY = re.compile(r"(?i)(?<![\w-])(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
+#: How the rule of a style attribute ranks beside those for ids (3), classes (2) and tags (1).
+OWN_STYLE = 4
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noscript".split())
@@ -177,18 +181,42 @@ class Text:
         return lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows with their cells in columns; a cell is a list of lines."""
-    widths: list[int] = []
-    for row in rows:
-        for n, cell in enumerate(row):
-            widths[n:] = [max(widths[n] if n < len(widths) else 0, *map(len, cell), 0), *widths[n + 1 :]]
-    lines = []
+def spans(cell: Element) -> tuple[int, int]:
+    """How many columns and rows a table cell takes."""
+    across, down = (re.match(r"\s*(\d{1,5})", cell.attribute(name) or "") for name in ("colspan", "rowspan"))
+    rows = int(down[1]) if down else 1
+    return min(max(int(across[1]), 1), 1000) if across else 1, rows or 1 << 16  # no rows: all that follow
+
+
+def aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows with their cells in columns; a cell is a list of lines and how many columns and rows it takes."""
+    placed, taken, widths = [], {}, Counter()
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = ((cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths))
-            lines.append("  ".join(cells).rstrip())
-    return lines
+        column, cells, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, across, down in row:
+            while column in taken:
+                column += 1
+            cells.append((column, across, lines))
+            if across == 1:
+                widths[column] = max(widths[column], *map(len, lines), 0)
+            below |= {c: down - 1 for c in range(column, column + across) if down > 1}
+            column += across
+        placed.append(cells)
+        taken = below
+    gaps = {column: 2 for cells in placed for column, _, _ in cells}  # none after a column in which no cell starts
+    for column, across, lines in sorted((cell for cells in placed for cell in cells if cell[1] > 1), key=lambda cell: cell[1]):
+        held = sum(widths[c] + gaps.get(c, 0) for c in range(column, column + across)) - 2
+        widths[column + across - 1] += max(max(map(len, lines), default=0) - held, 0)
+    starts = list(accumulate((widths[c] + gaps.get(c, 0) for c in range(max(gaps, default=0))), initial=0))
+    out = []
+    for cells in placed:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                if k < len(lines) and lines[k]:
+                    line = line.ljust(starts[column]) + lines[k]
+            out.append(line.rstrip())
+    return out
 
 
 def on_screen(media: str) -> bool:
@@ -216,10 +244,24 @@ def _applies(start: str) -> bool:
     return on_screen(condition) if kind.lower() == "media" else kind == "layer" or kind == "supports" and "not" not in condition
 
 
-def _hidden_names(root: Element) -> set[str]:
-    """Tags, classes (with a dot) and ids (with a number sign) that the page's style sheets hide on a screen."""
-    hides: dict[tuple[str, str], bool] = {}
-    waiting = [root]
+#: Whether something hides an element, after what decides between several such rules: importance, kind of selector and place.
+Rule = tuple[bool, int, int, bool]
+
+
+def _rules(style: str, rank: int, place: int) -> dict[str, Rule]:
+    """What a list of declarations says about ``display`` and ``visibility``."""
+    found: dict[str, Rule] = {}
+    for kind, value, important in DISPLAY.findall(style):
+        rule = (bool(important), rank, place, value.lower() in {"none", "hidden", "collapse"})
+        if kind.lower() not in found or rule[0] >= found[kind.lower()][0]:  # the last one holds, unless an earlier one is important
+            found[kind.lower()] = rule
+    return found
+
+
+def _sheet_rules(root: Element) -> dict[str, dict[str, Rule]]:
+    """What the page's style sheets say on a screen, by tag, class (with a dot) and id (with a number sign)."""
+    named: dict[str, dict[str, Rule]] = {}
+    waiting, place = [root], 0
     while waiting:
         element = waiting.pop()
         if element.tag == "style" and on_screen(element.attribute("media") or ""):
@@ -234,9 +276,12 @@ def _hidden_names(root: Element) -> set[str]:
                     selectors, counts = blocks.pop()
                     for name in map(str.strip, selectors.split(",") if counts else ()):
                         if re.fullmatch(r"[.#]?[\w-]+", name):
-                            hides |= {(name, kind.lower()): value.lower() in {"none", "hidden", "collapse"} for kind, value in DISPLAY.findall(text)}
+                            place += 1
+                            for kind, rule in _rules(text, {"#": 3, ".": 2}.get(name[0], 1), place).items():
+                                own = named.setdefault(name if name[0] in ".#" else name.lower(), {})
+                                own[kind] = max(own.get(kind, rule), rule)
         waiting += [child for child in reversed(element.inside) if isinstance(child, Element)]
-    return {name for (name, _), hidden in hides.items() if hidden}
+    return named
 
 
 def visible_text(page: str | None) -> str | None:
@@ -244,29 +289,38 @@ def visible_text(page: str | None) -> str | None:
     if page is None:
         return None
     root = parse(page)
-    hidden = _hidden_names(root) if "style" in page else set()
-
-    def shown(element: Element) -> bool:
-        if not element.drawn or element.tag in NEVER_SHOWN or element.tag in hidden:
-            return False
-        if not element.attributes:
-            return True
-        if element.attribute("hidden") is not None or HIDING.search(element.attribute("style") or ""):
-            return False
-        names = {"." + c for c in (element.attribute("class") or "").split()} | {f"#{element.attribute('id')}"}
-        return not hidden & names
+    sheet = _sheet_rules(root) if re.search("(?i)<style", page) else {}
+
+    def visible(element: Element, inherited: bool) -> bool | None:
+        """Whether texts directly in ``element`` are visible; None if nothing in it is displayed."""
+        if not element.drawn or element.tag in NEVER_SHOWN:
+            return None
+        rules = [sheet[element.tag]] if element.tag in sheet else []
+        if element.attributes:
+            if sheet:
+                names = ["." + c for c in (element.attribute("class") or "").split()] + [f"#{element.attribute('id')}"]
+                rules += [sheet[name] for name in names if name in sheet]
+            rules.append(_rules(element.attribute("style") or "", OWN_STYLE, 0))
+            if element.attribute("hidden") is not None:
+                rules.append({"display": (False, 0, 0, True)})
+        if max((r["display"] for r in rules if "display" in r), default=(False,))[-1]:
+            return None
+        own = max((r["visibility"] for r in rules if "visibility" in r), default=None)
+        return inherited if own is None else not own[-1]
 
     texts, tables, lists = [Text()], [], []
-    steps: list[tuple[bool, Element | str]] = [(True, root)]
+    steps: list[tuple[bool, Element | str, bool]] = [(True, root, True)]
     while steps:
-        entering, node = steps.pop()
+        entering, node, shows = steps.pop()
         text = texts[-1]
         if isinstance(node, str):
-            text.add(node)
+            if shows:
+                text.add(node)
             continue
         tag = node.tag
         if entering:
-            if not shown(node):
+            shows = visible(node, shows)
+            if shows is None:
                 continue
             if tag in {"td", "th"} and tables:
                 texts.append(Text())
@@ -286,20 +340,20 @@ def visible_text(page: str | None) -> str | None:
             elif tag == "li" and lists:
                 lists[-1] = lists[-1] if lists[-1] is None else lists[-1] + 1
                 text.mark = "- " if lists[-1] is None else f"{lists[-1]}. "
-            elif tag == "img":
+            elif tag == "img" and shows:
                 text.add(node.attribute("alt") or "")
             elif tag == "pre":
-                text.add_lines(_all_text(node, shown).strip("\n").split("\n"))
+                text.add_lines(_all_text(node, shows, visible).strip("\n").split("\n"))
                 text.new_line(blank=True)
                 continue
-            steps.append((False, node))
-            steps += [(True, child) for child in reversed(node.inside)]
+            steps.append((False, node, shows))
+            steps += [(True, child, shows) for child in reversed(node.inside)]
             continue
         if tag in {"td", "th"} and tables:
             cell = texts.pop().result()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((cell, *spans(node)))
             continue
         if tag == "table":
             text.add_lines(aligned(tables.pop()))
@@ -315,17 +369,17 @@ def visible_text(page: str | None) -> str | None:
     return "\n".join(texts[0].result()).lstrip("\n")
 
 
-def _all_text(element: Element, shown) -> str:
-    """Every shown text below ``element``, with its white space."""
-    parts, waiting = [], list(reversed(element.inside))
+def _all_text(element: Element, shows: bool, visible: Callable[[Element, bool], bool | None]) -> str:
+    """Every visible text below ``element``, with its white space."""
+    parts, waiting = [], [(node, shows) for node in reversed(element.inside)]
     while waiting:
-        node = waiting.pop()
+        node, shows = waiting.pop()
         if isinstance(node, str):
-            parts.append(node)
+            parts.append(node if shows else "")
         elif node.tag == "br":
             parts.append("\n")
-        elif shown(node):
-            waiting += reversed(node.inside)
+        elif (inner := visible(node, shows)) is not None:
+            waiting += [(child, inner) for child in reversed(node.inside)]
     return "".join(parts)
 
 

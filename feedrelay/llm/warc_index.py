@@ -35,6 +35,8 @@ from feedrelay.sinks.materialize import new_folder, settle
 
 BLOCK_CAPTURES = 500
 COMPRESSION = 3
+#: Bytes of records that one task reads back, about.
+TASK_BYTES = 4 << 20
 #: Pages carry no capture time, so their records have this one.
 CAPTURED = "1970-01-01T00:00:00Z"
 _PRINTABLE = "".join(map(chr, range(33, 127)))
@@ -202,8 +204,9 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Archive:
     """WARC files and their capture index in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, index_files: list[tuple[str, str]]):
-        self.spark, self.folder, self.index_files = spark, folder, index_files
+    def __init__(self, spark: SparkSession, folder: str, index_files: list[tuple[str, str]], size: int):
+        """``size``: bytes of all records."""
+        self.spark, self.folder, self.index_files, self.size = spark, folder, index_files, size
 
     @classmethod
     def write(cls, pages: DataFrame, folder: str, block_captures: int = BLOCK_CAPTURES) -> Archive:
@@ -218,12 +221,13 @@ class Archive:
         ordered = captures.repartitionByRange("capture_key").sortWithinPartitions("capture_key")
         indexed = ordered.mapInArrow(partial(_index, folder=folder, block_captures=block_captures), "first_key string, file string")
         #: One row for each index file, so as many as there are partitions.
-        return cls(pages.sparkSession, folder, sorted(map(tuple, indexed.collect())))
+        return cls(pages.sparkSession, folder, sorted(map(tuple, indexed.collect())), captures.agg(F.sum("length")).first()[0] or 0)
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """The records of the captures in ``wanted`` (url, page_id), found through the index."""
         keys = wanted.select("url", F.col("page_id").cast("bigint")).mapInArrow(_key_batches, "capture_key string").distinct()
-        ordered = keys.repartitionByRange("capture_key").sortWithinPartitions("capture_key")
+        # Keys are small, but each one costs a record read.
+        ordered = keys.repartitionByRange(self.size // TASK_BYTES + 1, "capture_key").sortWithinPartitions("capture_key")
         return ordered.mapInArrow(partial(_look_up, folder=self.folder, index_files=self.index_files), RECORDS)
 
 
