@@ -8,7 +8,10 @@ import pytest
 
 from feedrelay.plans import jobs
 from feedrelay.sources import schemas
+from feedrelay.sources.tables import Tables
 from feedrelay.streaming import jobs as stream_jobs
+from feedrelay.streaming import publish
+from feedrelay.streaming.runtime import StreamRun
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 SITE = "https://news.feedsite.example/item?id="
@@ -190,3 +193,17 @@ def test_curation_passes_over_titles_that_do_not_suit(spark, folder, tmp_path):
 def test_requests_of_the_chat_streams(spark, folder):
     rows = stream_jobs.chat_request_stream(spark, folder).select("request_id", "origin", "item_id", "skip_dupes").collect()
     assert sorted(map(tuple, rows)) == [("manual:c:m1", "manual", 1, False), ("manual:c:m2", "manual", 2, False), ("manual:c:m3", "manual", 5, False), ("override:r1", "override", 1, True)]
+
+
+def test_a_link_posted_in_one_batch_is_a_duplicate_in_later_ones(spark, folder, tmp_path):
+    tables, run = Tables(spark, str(tmp_path)), StreamRun.new(spark, "publish-small")
+    for name in ("feed_snapshots", "chat_reactions", "posted_links", "story_fetches"):
+        spark.read.schema(schemas.RAW[name]).parquet(f"{folder}/{name}.parquet").limit(0 if name != "story_fetches" else 10).write.parquet(f"{tmp_path}/{name}.parquet")
+    outcomes = []
+    for number, clock in enumerate(["00:30", "00:10", "00:20"]):  # in order of arrival, not of time
+        row = (f"m{number}", "c", "u1", at(clock), SITE + "1", [])
+        spark.createDataFrame([row], schemas.RAW["chat_messages"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/chat_messages.parquet")
+        decided = publish.publish(tables, run)
+        outcomes = sorted(map(tuple, decided.select("request_id", "outcome", "n_matches").collect()))
+        assert len(outcomes) == number + 1
+    assert outcomes == [("manual:c:m0", "posted", None), ("manual:c:m1", "duplicate", 1), ("manual:c:m2", "duplicate", 1)]
