@@ -1,7 +1,6 @@
 """Decoding ranking and story bodies. All bodies here are made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedrelay.sources.snapshots import with_decoded_body
 from feedrelay.sources.stories import with_decoded_story
