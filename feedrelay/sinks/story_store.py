@@ -17,8 +17,8 @@ from feedrelay.sinks.commits import TableSet
 from feedrelay.sinks.materialize import new_folder, remove_folder
 from feedrelay.sources.schemas import STORY_VERSION_COLUMNS, STORY_VERSION_TYPES
 
-#: Versions written to one file, about.
-FILE_ROWS = 2_000_000
+#: Versions written to one file, about. A task holds those of a few files in memory while it looks for repeats.
+FILE_ROWS = 100_000
 
 
 class StoryStore:
@@ -54,14 +54,15 @@ class StoryStore:
 
     def _with_old(self, valid: DataFrame, sizes: dict[int, int]) -> DataFrame:
         """New and stored versions of the touched buckets, each once, with large buckets spread over several tasks."""
-        old = self._read("versions", list(sizes))
-        rows = valid if old is None else valid.unionByName(old.withColumn("bucket", self._bucket()))
-        files = F.lit(1)
-        for bucket, size in sizes.items():
-            if size > FILE_ROWS:
-                files = F.when(F.col("bucket") == bucket, -(-size // FILE_ROWS)).otherwise(files)
-        part = F.pmod(F.xxhash64("fetched_ts"), files)
-        return rows.withColumn("part", part).repartition("bucket", "part").distinct().drop("part")
+        old, rows = self._read("versions", list(sizes)), valid
+        if old is not None:
+            old = old.withColumn("bucket", self._bucket())
+            stored = {row["bucket"]: row["count"] for row in old.groupBy("bucket").count().collect()}  # a row for each bucket
+            sizes, rows = {b: n + stored.get(b, 0) for b, n in sizes.items()}, valid.unionByName(old)
+        files = {b: -(-n // FILE_ROWS) for b, n in sizes.items()}
+        of_bucket = F.element_at(F.create_map(*[F.lit(x) for item in files.items() for x in item]), F.col("bucket"))
+        part = F.pmod(F.xxhash64("fetched_ts"), of_bucket)
+        return rows.withColumn("part", part).repartition(2 * sum(files.values()), "bucket", "part").distinct().drop("part")
 
     def _rewritten(self, table: str, rows: DataFrame, buckets: dict[int, int]) -> dict[str, list[str]]:
         name = self.set.write(table, rows, by="bucket")
