@@ -57,14 +57,14 @@ def snapshot_ingest(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 
 def story_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    return _write_versions(spark, sf_dir, "story_ingest", output, lambda versions: versions)
+    return _write_versions(spark, sf_dir, "story_ingest", output, DataFrame.distinct)
 
 
 def _write_versions(spark: SparkSession, sf_dir: str, job: str, output: str | None, change) -> DataFrame:
-    """Write what ``change`` makes of the valid story versions, and the invalid fetches to the quarantine."""
+    """Write what ``change`` makes of the valid story versions, repeats included, and the invalid fetches to the quarantine."""
     out = _output(spark, job, sf_dir, output)
     copies = materialize(story_fetch_copies(_svc(spark, sf_dir).story_fetches), "decoded_fetches")
-    versions = change(copies.where("valid").select(*STORY_VERSION_COLUMNS).distinct())
+    versions = change(copies.where("valid").select(*STORY_VERSION_COLUMNS))
     out.replace({"story_versions": versions, "quarantine": merge_quarantine(out.read("quarantine"), quarantined(copies))})
     return out.read("story_versions")
 

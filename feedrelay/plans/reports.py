@@ -54,25 +54,25 @@ def stories_as_of(versions: DataFrame, t) -> DataFrame:
 
 
 def story_fetch_compaction(versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Versions at which some story value changed; lookups give the same values.
+    """Versions at which some story value changed; lookups give the same values. Repeated versions count once.
 
-    The previous version in lookup order is the running max of the full record
-    over earlier rows, so one bucketed scan per story compares neighbours.
+    Neighbours are compared within each hour of a story, so all of its versions are shuffled once. Only the first
+    version of an hour has its predecessor elsewhere: these meet the values at the end of the story's hour before.
     """
-    order_cols = VERSION_ORDER + VERSION_PAYLOAD
-    record = F.struct(*[F.col(c) for c in order_cols])
-    scanned = running(
-        versions,
-        keys=["item_id"],
-        order=[F.col(c) for c in order_cols],
-        bucket=time_bucket(F.col("fetched_ts"), settings.bucket_seconds),
-        specs=[Running("prev", "max", record)],
-    )
     value_cols = ["author", "created_s", "n_comments", "kids", "score", "title", "url", "type"]
-    changed = F.col("prev").isNull()
-    for c in value_cols:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev.{c}"))
-    return scanned.filter(changed).select("item_id", *VERSION_FIELDS)
+    value = F.struct(*value_cols)
+    hour = Window.partitionBy("item_id", "hour").orderBy(*VERSION_ORDER, *VERSION_PAYLOAD)
+    whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = versions.withColumn("hour", time_bucket(F.col("fetched_ts"), settings.bucket_seconds)).withColumns(
+        {"prev": F.lag(value).over(hour), "last": F.last(value).over(whole)}
+    )
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("prev").isNull() | ~value.eqNullSafe(F.col("prev"))).select("item_id", *VERSION_FIELDS)
+
+    firsts = placed.filter(F.col("prev").isNull()).withColumn("last", F.when(~value.eqNullSafe(F.col("last")), F.col("last")))
+    before = F.lag(F.coalesce("last", value)).over(Window.partitionBy("item_id").orderBy("hour"))
+    return changed(placed.filter(F.col("prev").isNotNull())).unionByName(changed(firsts.withColumn("prev", before)))
 
 
 def story_title_edits(versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
