@@ -18,7 +18,7 @@ from feedrelay.sinks.materialize import new_folder, remove_folder
 from feedrelay.sources.schemas import STORY_VERSION_COLUMNS, STORY_VERSION_TYPES
 
 #: Versions written to one file, about. A task holds those of a few files in memory while it looks for repeats.
-FILE_ROWS = 100_000
+FILE_ROWS = 25_000
 
 
 class StoryStore:
