@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from feedrelay.functions.age import relative_age
+from feedrelay.functions.age import listed_age, relative_age
 from feedrelay.functions.ids import origin_of, post_id
 from feedrelay.functions.links import effective_url, item_link, item_ref
 from feedrelay.functions.titles import fit_title
@@ -94,3 +94,10 @@ def test_origin_and_effective_url(spark):
     df = spark.createDataFrame([("manual:a:b", "", 5), ("override", " ", 6)], "r string, u string, i bigint")
     rows = df.select(origin_of(F.col("r")).alias("o"), effective_url(F.col("u"), F.col("i")).alias("e")).collect()
     assert [(r["o"], r["e"]) for r in rows] == [("manual", "https://" + H + "5"), ("override", " ")]
+
+
+def test_listed_ages_are_worded_like_all_others(spark):
+    steps = [0, 1, 2, 59, 60, 119, 3599, 3600, 86399, 86400, 604799, 604800, 2419200, 2591999, 2592000, 31535999, 31536000, 51 * 31536000 - 1, 51 * 31536000, 10**11]
+    ages = spark.createDataFrame([(s * sign,) for s in steps for sign in (1, -1)] + [(None,)], "d bigint")
+    rows = ages.select("d", relative_age(F.col("d")).alias("worded"), listed_age(F.col("d")).alias("listed")).collect()
+    assert [r.listed for r in rows] == [r.worded for r in rows]
