@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedrelay.functions.age import relative_age
 from feedrelay.plans import cards, publishing
 
 URL = "https://popular.example/story"
@@ -45,3 +46,23 @@ def test_every_report_has_all_earlier_posts_in_order(popular):
     last = reports["r398"]
     assert last.title == f"139 dupe(s) found for {URL}:" and [f.name for f in last.fields[:7]] == ["Title", "Id", "Url", "User", "Created", "Sats", "Comments"]
     assert [last.fields[4].value, last.fields[-3].value] == ["2 weeks ago", "3 hours ago"]
+
+
+def test_reports_that_follow_each_other_share_a_list(popular):
+    decided, ledger = popular
+    rows = publishing.reported_duplicates(decided, ledger, F.struct("first_s", "last_s")).select(F.unix_seconds("ts").alias("s"), F.col("matches")[0].alias("group")).collect()
+    groups = sorted({tuple(r.group) for r in rows})
+    assert len(groups) > 3 and all(before[1] < after[0] for before, after in zip(groups, groups[1:]))
+    assert all(r.group.first_s <= r.s <= r.group.last_s for r in rows)
+
+
+def test_every_age_is_that_at_the_time_of_the_report(popular):
+    decided, ledger = popular
+    pairs = publishing.duplicate_matches(decided, ledger).join(decided.select("request_id", "ts"), "request_id")
+    age = relative_age(F.unix_seconds("ts") - F.unix_seconds("created_ts"))
+    expected = {(r.request_id, r.post_id): r.age for r in pairs.select("request_id", "post_id", age.alias("age")).collect()}
+    found = {}
+    for r in cards.duplicate_cards(decided, ledger).collect():
+        values = [f.value for f in r.fields]
+        found |= {(r.request_id, int(link.rpartition("/")[2])): worded for link, worded in zip(values[1::7], values[4::7])}
+    assert found == expected and len(set(found.values())) > 20
